@@ -22,7 +22,7 @@ def score_counts(df: DataFrame, score: str = "score", label: str = "label") -> D
         df, score, {"pos": F.col(label).cast("double"), "neg": (1 - F.col(label)).cast("double")},
         descending=True)
     totals = df.filter(F.col(score).isNotNull()).agg(
-        F.sum(F.col(label)).cast("double").alias("P"), F.sum(1 - F.col(label)).cast("double").alias("N"),
+        F.sum(F.col(label)).cast("double").alias("n_pos_total"), F.sum(1 - F.col(label)).cast("double").alias("n_neg_total"),
         F.count(F.lit(1)).alias("n"))
     return vc.crossJoin(F.broadcast(totals))
 
@@ -33,8 +33,8 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> Data
     return c.select(
         F.col(score).cast("double").alias("threshold"),
         F.col("cum_pos").cast("bigint").alias("tp"), F.col("cum_neg").cast("bigint").alias("fp"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("cum_pos") / F.col("P")).alias("tpr"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("cum_neg") / F.col("N")).alias("fpr"),
+        F.when((F.col("n_pos_total") > 0) & (F.col("n_neg_total") > 0), F.col("cum_pos") / F.col("n_pos_total")).alias("tpr"),
+        F.when((F.col("n_pos_total") > 0) & (F.col("n_neg_total") > 0), F.col("cum_neg") / F.col("n_neg_total")).alias("fpr"),
     ).orderBy(F.col("threshold").desc())
 
 
@@ -43,12 +43,12 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
     c = score_counts(df, score, label)
     above = F.col("cum_pos") - F.col("pos")
     agg = c.agg(F.sum(F.col("neg") * (above + 0.5 * F.col("pos"))).alias("__s"),
-                F.max("P").alias("P"), F.max("N").alias("N"))
+                F.max("n_pos_total").alias("n_pos_total"), F.max("n_neg_total").alias("n_neg_total"))
     totals = df.filter(F.col(score).isNotNull()).agg(
         F.sum(F.col(label)).cast("bigint").alias("n_pos"), F.sum(1 - F.col(label)).cast("bigint").alias("n_neg"))
     return totals.crossJoin(agg).select(
         "n_pos", "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("__s") / (F.col("P") * F.col("N"))).alias("auc"))
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("__s") / (F.col("n_pos_total") * F.col("n_neg_total"))).alias("auc"))
 
 
 def auc_value(df: DataFrame, score: str = "score", label: str = "label") -> float | None:
@@ -62,8 +62,8 @@ def pr_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataF
     return c.select(
         F.col(score).cast("double").alias("threshold"),
         (F.col("cum_pos") / F.col("cum_cnt")).alias("precision"),
-        F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("recall"),
-        (F.col("P") / F.col("n")).alias("base_rate"),
+        F.when(F.col("n_pos_total") > 0, F.col("cum_pos") / F.col("n_pos_total")).alias("recall"),
+        (F.col("n_pos_total") / F.col("n")).alias("base_rate"),
     ).orderBy(F.col("threshold").desc())
 
 
@@ -92,15 +92,20 @@ def classification_report(df: DataFrame, threshold: float = 0.5, score: str = "s
                     p0.alias("p0"), r0.alias("r0"), f1(p0, r0).alias("f0"), s0.alias("s0"),
                     ratio(tp + tn, n).alias("acc"), n.alias("n"))
     w1, w0 = F.col("s1") / F.col("n"), F.col("s0") / F.col("n")
+    def row(label, p, r, f, support):
+        return F.struct(F.lit(label).alias("row_label"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("row_label"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), w0 * F.col("p0") + w1 * F.col("p1"), w0 * F.col("r0") + w1 * F.col("r1"),
-                 w0 * F.col("f0") + w1 * F.col("f1"), F.col("n")),
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("accuracy", none, none, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, F.col("n")),
+        row("weighted avg", w0 * F.col("p0") + w1 * F.col("p1"), w0 * F.col("r0") + w1 * F.col("r1"),
+            w0 * F.col("f0") + w1 * F.col("f1"), F.col("n")),
     )
     return wide.select(F.inline(rows)).select(
         "row_label", F.col("precision").cast("double"), F.col("recall").cast("double"),
@@ -116,7 +121,7 @@ def ranked_by_score(df: DataFrame, score: str = "score", label: str = "label", k
 
 def _at_budgets(df: DataFrame, budgets: Sequence[float], score: str, label: str, key: str, name: str) -> DataFrame:
     spark = df.sparkSession
-    totals = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("double").alias("P"))
+    totals = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("double").alias("n_pos_total"))
     bud = spark.createDataFrame([(float(b),) for b in budgets], f"{name} double") \
         .crossJoin(totals).withColumn("k", F.floor(F.col("n") * F.col(name)).cast("bigint"))
     ranked = ranked_by_score(df, score, label, key)
@@ -128,7 +133,7 @@ def gain_lift(df: DataFrame, pcts: Sequence[float] = (0.1, 0.2, 0.3), score: str
     """Positives captured in the top floor(n * pct) rows, capture rate and lift."""
     j = _at_budgets(df, pcts, score, label, key, "pct")
     captured = F.coalesce(F.col("cum_pos"), F.lit(0.0))
-    rate = F.try_divide(captured, F.col("P"))
+    rate = F.try_divide(captured, F.col("n_pos_total"))
     return j.select("pct", "k", captured.cast("bigint").alias("captured"), rate.alias("capture_rate"),
                     (rate / F.col("pct")).alias("lift")).orderBy("pct")
 
@@ -142,7 +147,7 @@ def operating_points(df: DataFrame, budgets: Sequence[float] = (0.10, 0.15, 0.20
         "budget", "k",
         F.when(F.col("k") > 0, F.col(score)).cast("double").alias("threshold"),
         F.try_divide(captured, F.col("k").cast("double")).alias("precision"),
-        F.try_divide(captured, F.col("P")).alias("recall")).orderBy("budget")
+        F.try_divide(captured, F.col("n_pos_total")).alias("recall")).orderBy("budget")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 40) -> DataFrame:
