@@ -28,6 +28,7 @@ from tillsight.functions.ordering import exact_quantiles
 from tillsight.functions.special import bgnbd_tail_udf, digamma_np, lgamma_np
 from tillsight.operators.rfm import latest_time, rfm
 from tillsight.session import cut_lineage
+from tillsight.sources.invoices import CLEANED_LINES_SQL
 
 DAYS_PER_YEAR = 365.25
 HORIZON_WEEKS = 365.0 / 7.0
@@ -335,3 +336,44 @@ def clv_holdout(cl: DataFrame, months: int = 6, penalizer: float = 0.001) -> Dat
              F.lit(params.alpha).alias("alpha"), F.lit(params.a).alias("a"), F.lit(params.b).alias("b"),
              F.lit(params.converged).alias("converged"))
 
+
+
+# Reference SQL (DuckDB) of the deterministic CLV inputs, over the cleaned lines ``cl``.
+_CL = "WITH cl AS (" + CLEANED_LINES_SQL + ")"
+
+INVOICE_AOV_SQL = _CL + """
+, inv AS (SELECT customer_id, invoice, CAST(sum(CAST(revenue AS DECIMAL(20,6))) AS DOUBLE) t FROM cl GROUP BY 1, 2)
+SELECT customer_id, count(*) AS invoices, avg(t) AS avg_order_value FROM inv GROUP BY 1
+"""
+
+BASELINE_CLV_SQL = _CL + """
+, r AS (SELECT customer_id,
+               CAST(floor(date_diff('second', max(invoice_date), (SELECT max(invoice_date) FROM cl)) / 86400)
+                    AS BIGINT) AS recency_days,
+               count(DISTINCT invoice) AS frequency,
+               CAST(round(sum(CAST(revenue AS DECIMAL(20,6))), 2) AS DOUBLE) AS monetary,
+               greatest(CAST(floor(date_diff('second', min(invoice_date), (SELECT max(invoice_date) FROM cl)) / 86400)
+                             AS BIGINT), 90) AS observed_days
+        FROM cl GROUP BY customer_id),
+b AS (SELECT *, monetary / greatest(frequency, 1) AS aov, frequency / (observed_days / 365.25) AS rate_raw FROM r),
+cap AS (SELECT quantile_cont(rate_raw, 0.95) AS cap FROM b)
+SELECT customer_id, round_even(aov, 4) AS avg_order_value, round_even(rate_raw, 4) AS annual_order_rate_raw,
+       round_even(least(rate_raw, (SELECT cap FROM cap)), 4) AS annual_order_rate, observed_days,
+       round_even(exp(-recency_days / 365.25), 4) AS recency_weight, frequency, round_even(monetary, 4) AS monetary,
+       round_even(aov * least(rate_raw, (SELECT cap FROM cap)) * exp(-recency_days / 365.25), 2) AS clv_estimate
+FROM b
+"""
+
+WEEKLY_SUMMARY_SQL = _CL + """
+, w AS (SELECT customer_id, CAST(date_trunc('week', invoice_date) AS DATE) wk,
+               CAST(sum(CAST(revenue AS DECIMAL(20,6))) AS DOUBLE) rev FROM cl GROUP BY 1, 2),
+inv AS (SELECT customer_id, invoice, CAST(sum(CAST(revenue AS DECIMAL(20,6))) AS DOUBLE) t FROM cl GROUP BY 1, 2),
+aov AS (SELECT customer_id, avg(t) aov FROM inv GROUP BY 1),
+e AS (SELECT CAST(date_trunc('week', max(invoice_date)) AS DATE) ew FROM cl),
+p AS (SELECT customer_id, count(*) - 1 AS x, min(wk) fw, max(wk) lw, sum(rev) tot, arg_min(rev, wk) first_rev
+      FROM w GROUP BY 1)
+SELECT customer_id, CAST(x AS DOUBLE) AS frequency, CAST(date_diff('day', fw, lw) / 7 AS DOUBLE) AS recency,
+       CAST(date_diff('day', fw, (SELECT ew FROM e)) / 7 AS DOUBLE) AS "T",
+       CASE WHEN x > 0 THEN (tot - first_rev) / x ELSE aov END AS monetary_value
+FROM p JOIN aov USING (customer_id)
+"""

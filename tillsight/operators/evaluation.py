@@ -181,3 +181,41 @@ def rank_deciles(df: DataFrame, score: str = "score") -> DataFrame:
         (F.sum("sum_v") / F.sum("cnt")).alias("mean_score"),
         F.min(score).cast("double").alias("min_score"), F.max(score).cast("double").alias("max_score"),
     ).orderBy("decile")
+
+
+# Reference SQL (DuckDB) of the curves, over a table ``scored(customer_id, score, label)``.
+ROC_CURVE_SQL = """
+WITH v AS (SELECT score, sum(label) pos, sum(1 - label) neg FROM scored GROUP BY score),
+t AS (SELECT sum(pos) p, sum(neg) n FROM v),
+c AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) tp, sum(neg) OVER (ORDER BY score DESC) fp FROM v)
+SELECT score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CASE WHEN p > 0 AND n > 0 THEN tp / p END AS tpr, CASE WHEN p > 0 AND n > 0 THEN fp / n END AS fpr
+FROM c, t
+"""
+
+ROC_AUC_SQL = """
+WITH v AS (SELECT score, sum(label) pos, sum(1 - label) neg FROM scored GROUP BY score),
+c AS (SELECT *, sum(pos) OVER (ORDER BY score DESC) - pos AS above FROM v)
+SELECT CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(neg * (above + 0.5 * pos)) / (sum(pos) * sum(neg)) END AS auc
+FROM c
+"""
+
+PR_CURVE_SQL = """
+WITH v AS (SELECT score, sum(label) pos, count(*) cnt FROM scored GROUP BY score),
+t AS (SELECT sum(pos) p, sum(cnt) n FROM v),
+c AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) cp, sum(cnt) OVER (ORDER BY score DESC) cc FROM v)
+SELECT score AS threshold, cp / cc AS precision, CASE WHEN p > 0 THEN cp / p END AS recall, p / n AS base_rate
+FROM c, t
+"""
+
+GAIN_LIFT_SQL = """
+WITH r AS (SELECT label, row_number() OVER (ORDER BY score DESC, customer_id) rn FROM scored),
+t AS (SELECT count(*) n, sum(label) p FROM scored),
+b AS (SELECT unnest([0.1, 0.2, 0.3]) pct)
+SELECT pct, CAST(floor(n * pct) AS BIGINT) AS k,
+       CAST((SELECT coalesce(sum(label), 0) FROM r WHERE rn <= floor(n * pct)) AS BIGINT) AS captured,
+       (SELECT coalesce(sum(label), 0) FROM r WHERE rn <= floor(n * pct)) / p AS capture_rate,
+       (SELECT coalesce(sum(label), 0) FROM r WHERE rn <= floor(n * pct)) / p / pct AS lift
+FROM b, t ORDER BY pct
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import elapsed_days, money_sum
 from tillsight.functions.ordering import exact_quantiles, with_previous, with_row_number
+from tillsight.sources.invoices import CLEANED_LINES_SQL
 
 SEED = 42
 
@@ -128,3 +129,32 @@ def stratified_split(churn: DataFrame, test_share: float = 0.2, seed: int = SEED
     """(customer_id, churned, is_test) for the churn dataset."""
     return stratified_flags(churn.select("customer_id", "churned"), "churned", test_share, seed) \
         .select("customer_id", "churned", "is_test")
+
+
+# Reference SQL (DuckDB) of the churn features, over the cleaned lines ``cl``.
+CHURN_DATASET_SQL = "WITH cl AS (" + CLEANED_LINES_SQL + ")" + """
+, c AS (SELECT max(invoice_date) - INTERVAL 90 DAY AS cutoff FROM cl),
+b AS (SELECT * FROM cl WHERE invoice_date <= (SELECT cutoff FROM c)),
+inv AS (SELECT customer_id, invoice, count(DISTINCT stock_code) n FROM b GROUP BY 1, 2),
+after AS (SELECT DISTINCT customer_id FROM cl WHERE invoice_date > (SELECT cutoff FROM c))
+SELECT customer_id,
+       CAST(floor(date_diff('second', max(invoice_date), (SELECT cutoff FROM c)) / 86400) AS BIGINT) AS recency_days,
+       count(DISTINCT invoice) AS frequency, CAST(sum(CAST(revenue AS DECIMAL(20,6))) AS DOUBLE) AS monetary,
+       CAST(floor(date_diff('second', min(invoice_date), (SELECT cutoff FROM c)) / 86400) AS BIGINT) AS tenure_days,
+       (SELECT avg(n) FROM inv WHERE inv.customer_id = b.customer_id) AS avg_basket_size,
+       CAST(customer_id NOT IN (SELECT customer_id FROM after) AS INTEGER) AS churned,
+       strftime((SELECT cutoff FROM c), '%Y-%m-%d') AS feature_cutoff_date, 90 AS label_window_days
+FROM b GROUP BY customer_id
+"""
+
+PURCHASE_GAPS_SQL = "WITH cl AS (" + CLEANED_LINES_SQL + ")" + """
+, c AS (SELECT max(invoice_date) - INTERVAL 30 DAY AS cutoff FROM cl),
+inv AS (SELECT customer_id, invoice, min(invoice_date) t FROM cl WHERE invoice_date <= (SELECT cutoff FROM c)
+        GROUP BY 1, 2),
+g AS (SELECT customer_id,
+             floor(date_diff('second', lag(t) OVER (PARTITION BY customer_id ORDER BY t, invoice), t) / 86400) gap
+      FROM inv)
+SELECT customer_id, count(gap) AS n_gaps, avg(gap) AS avg_days_between_orders,
+       CASE WHEN avg(gap) <> 0 AND count(gap) > 1 THEN stddev_samp(gap) / avg(gap) END AS purchase_regularity
+FROM g WHERE gap IS NOT NULL GROUP BY customer_id
+"""

@@ -99,3 +99,46 @@ def top_order_products(lines: DataFrame, n: int = 10) -> DataFrame:
     w = Window.orderBy(F.col("item_rows").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_id",
                       F.col("item_rows").cast("bigint"), F.col("orders").cast("bigint"))
+
+
+# Reference SQL (DuckDB) of the marketplace profiles.
+SHOP_DELIVERED_LINES_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, o.customer_id, o.order_purchase_timestamp, o.order_status
+FROM shop_order_items i JOIN shop_orders o USING (order_id) WHERE o.order_status = 'delivered'
+"""
+
+SHOP_TOP_PRODUCTS_SQL = """
+WITH d AS (""" + SHOP_DELIVERED_LINES_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, product_id) AS INTEGER) AS rank, product_id,
+       count(*) AS item_rows, count(DISTINCT order_id) AS orders
+FROM d GROUP BY product_id ORDER BY item_rows DESC, product_id LIMIT 10
+"""
+
+SHOP_BASKET_SIZES_SQL = """
+WITH d AS (""" + SHOP_DELIVERED_LINES_SQL + """),
+s AS (SELECT order_id, CAST(count(DISTINCT product_id) AS DOUBLE) size FROM d GROUP BY 1)
+SELECT count(*) AS orders, avg(size) AS mean, stddev_samp(size) AS std, min(size) AS min,
+       quantile_cont(size, 0.25) AS p25, quantile_cont(size, 0.5) AS median, quantile_cont(size, 0.75) AS p75,
+       max(size) AS max, count(*) FILTER (WHERE size > 1) AS multi_product_orders,
+       100.0 * count(*) FILTER (WHERE size > 1) / count(*) AS multi_product_pct
+FROM s
+"""
+
+SHOP_KEY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM {t}"
+    for t, c in [("shop_orders", "order_id"), ("shop_orders", "customer_id"), ("shop_order_items", "order_id"),
+                 ("shop_order_items", "product_id"), ("shop_order_items", "seller_id"),
+                 ("shop_customers", "customer_id"), ("shop_customers", "customer_unique_id")])
+
+JOIN_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{link}' AS link, count(*) AS child_keys, count(p.k) AS matched_keys, count(*) - count(p.k) AS orphan_keys, "
+    f"count(p.k) / count(*) AS matched_share, (SELECT count(*) FROM {ct} WHERE {ck} IS NULL) AS null_rows "
+    f"FROM (SELECT DISTINCT {ck} AS k FROM {ct} WHERE {ck} IS NOT NULL) c "
+    f"LEFT JOIN (SELECT DISTINCT {pk} AS k FROM {pt}) p USING (k)"
+    for link, ct, ck, pt, pk in [
+        ("shop_order_items.order_id -> shop_orders.order_id", "shop_order_items", "order_id", "shop_orders", "order_id"),
+        ("shop_orders.customer_id -> shop_customers.customer_id", "shop_orders", "customer_id", "shop_customers",
+         "customer_id"),
+        ("briefs.evidence_id -> evidence_payloads.evidence_id", "briefs", "evidence_id", "evidence_payloads",
+         "evidence_id")])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import elapsed_days, money_sum, round_half_away
 from tillsight.functions.ordering import ntile_from_row_number, with_row_number
+from tillsight.sources.invoices import CLEANED_LINES_SQL
 
 # Rule segments of the quartile scores, in the order they are tested.
 RULE_SEGMENTS = ["Champions", "Loyal", "Recent / Promising", "At Risk (was active)", "Hibernating"]
@@ -129,3 +130,53 @@ def rfm_at_cutoff(cl: DataFrame, days: int = 90, cutoff: DataFrame | None = None
     before = cl.join(F.broadcast(cut), F.col("invoice_date") <= F.col("cutoff"), "inner").drop("cutoff")
     out = rfm_as_of(before, cut, round_money=False)
     return out.crossJoin(F.broadcast(cut.select(F.date_format("cutoff", "yyyy-MM-dd").alias("feature_cutoff_date"))))
+
+
+# Reference SQL (DuckDB) of RFM and its reports, over the cleaned lines ``cl``.
+_CL = "WITH cl AS (" + CLEANED_LINES_SQL + ")"
+
+_RFM_CTE = """
+, rfm AS (SELECT customer_id,
+                 CAST(floor(date_diff('second', max(invoice_date), (SELECT max(invoice_date) FROM cl)) / 86400)
+                      AS BIGINT) AS recency_days,
+                 count(DISTINCT invoice) AS frequency,
+                 CAST(round(sum(CAST(revenue AS DECIMAL(20,6))), 2) AS DOUBLE) AS monetary
+          FROM cl GROUP BY customer_id)
+"""
+
+RFM_SQL = _CL + _RFM_CTE + "SELECT * FROM rfm"
+
+_SCORES_CTE = """
+, q AS (SELECT *, CAST(5 - ntile(4) OVER (ORDER BY recency_days, customer_id) AS INTEGER) AS r_score,
+               CAST(ntile(4) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+               CAST(ntile(4) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score FROM rfm),
+scored AS (SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
+                  CASE WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Champions'
+                       WHEN r_score >= 3 AND f_score >= 2 THEN 'Loyal'
+                       WHEN r_score >= 3 THEN 'Recent / Promising'
+                       WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk (was active)'
+                       ELSE 'Hibernating' END AS segment FROM q)
+"""
+
+RFM_SCORES_SQL = _CL + _RFM_CTE + _SCORES_CTE + "SELECT * FROM scored"
+
+RFM_SEGMENT_REPORT_SQL = _CL + _RFM_CTE + _SCORES_CTE + """
+SELECT segment, count(*) AS customers, round(avg(recency_days), 1) AS avg_recency_days,
+       round(avg(frequency), 1) AS avg_frequency, round(avg(monetary), 2) AS avg_monetary
+FROM scored GROUP BY segment
+"""
+
+CHURN_SNAPSHOT_REPORT_SQL = _CL + _RFM_CTE + """
+SELECT CAST(recency_days > 90 AS INTEGER) AS churned, count(*) AS customers,
+       round(100.0 * count(*) / (SELECT count(*) FROM rfm), 1) AS pct
+FROM rfm GROUP BY 1
+"""
+
+RFM_AT_CUTOFF_SQL = _CL + """
+, c AS (SELECT date_trunc('day', max(invoice_date) - INTERVAL 90 DAY) AS cutoff FROM cl)
+SELECT customer_id,
+       CAST(floor(date_diff('second', max(invoice_date), (SELECT cutoff FROM c)) / 86400) AS BIGINT) AS recency_days,
+       count(DISTINCT invoice) AS frequency, CAST(sum(CAST(revenue AS DECIMAL(20,6))) AS DOUBLE) AS monetary,
+       strftime((SELECT cutoff FROM c), '%Y-%m-%d') AS feature_cutoff_date
+FROM cl WHERE invoice_date <= (SELECT cutoff FROM c) GROUP BY customer_id
+"""

@@ -243,3 +243,13 @@ def group_comparison(dataset: DataFrame, segment_col: str = "segment") -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+# Reference SQL (DuckDB) of the snapshot churn contingency, over ``customer_dataset``.
+SEGMENT_SUMMARY_SQL = """
+SELECT segment, count(*) AS customers, round_even(avg(recency_days), 4) AS avg_recency_days,
+       round_even(avg(frequency), 4) AS avg_frequency, round_even(avg(monetary), 4) AS avg_monetary,
+       round_even(avg(clv_estimate), 4) AS avg_clv_estimate, round_even(avg(churned_snapshot), 4) AS churn_rate_snapshot,
+       round_even(avg(CASE WHEN region = 'UK' THEN 1.0 ELSE 0.0 END), 4) AS uk_share
+FROM customer_dataset GROUP BY segment
+"""

@@ -1,12 +1,62 @@
 """Reference SQL (DuckDB dialect) of the reports whose result SQL can state exactly.
 
 The statements live beside the operators they describe; this module only
-collects them by report name. Each runs over the input tables registered as
-views under their own names.
+collects them by report name, composing the ones built on derived tables.
+Each runs over the input tables registered as views under their own names.
 """
 
 from __future__ import annotations
 
+from tillsight.operators import clv, cohort, descriptive, evaluation, features, quality, rfm
+from tillsight.sources import invoices
+
+
+def compose(name: str, base_sql: str, sql: str) -> str:
+    """``sql`` (starting with WITH) over a derived relation ``name`` defined by ``base_sql``."""
+    body = sql.strip()
+    head = f"WITH {name} AS ({base_sql})"
+    if body[:4].upper() == "WITH":
+        return head + ", " + body[4:]
+    return head + " " + body
+
+
+CHURN_STANDIN_SQL = ("SELECT customer_id, recency_days / (recency_days + 90.0) AS score, churned AS label "
+                     "FROM (" + features.CHURN_DATASET_SQL + ") cd")
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    return {
+        "validate_upload": invoices.VALIDATE_UPLOAD_SQL,
+        "eda_summary": descriptive.EDA_SUMMARY_SQL,
+        "repeat_customer_rate": descriptive.REPEAT_CUSTOMER_RATE_SQL,
+        "country_summary": descriptive.COUNTRY_SUMMARY_SQL,
+        "country_line_counts": descriptive.COUNTRY_LINE_COUNTS_SQL,
+        "region_summary": descriptive.REGION_SUMMARY_SQL,
+        "top_products": descriptive.TOP_PRODUCTS_SQL,
+        "top_products_by_invoices": descriptive.TOP_PRODUCTS_BY_INVOICES_SQL,
+        "top_customers": descriptive.TOP_CUSTOMERS_SQL,
+        "monthly_trend": descriptive.MONTHLY_TREND_SQL,
+        "rfm": rfm.RFM_SQL,
+        "rfm_scores": rfm.RFM_SCORES_SQL,
+        "rfm_segment_report": rfm.RFM_SEGMENT_REPORT_SQL,
+        "churn_snapshot_report": rfm.CHURN_SNAPSHOT_REPORT_SQL,
+        "rfm_at_cutoff": rfm.RFM_AT_CUTOFF_SQL,
+        "cohort_retention": cohort.COHORT_RETENTION_SQL,
+        "cohort_revenue": cohort.COHORT_REVENUE_SQL,
+        "seasonal_retention": cohort.SEASONAL_RETENTION_SQL,
+        "cohort_curves": cohort.COHORT_CURVES_SQL,
+        "shop_delivered_lines": quality.SHOP_DELIVERED_LINES_SQL,
+        "shop_top_products": quality.SHOP_TOP_PRODUCTS_SQL,
+        "shop_basket_sizes": quality.SHOP_BASKET_SIZES_SQL,
+        "shop_key_profile": quality.SHOP_KEY_PROFILE_SQL,
+        "join_coverage": quality.JOIN_COVERAGE_SQL,
+        "churn_dataset": features.CHURN_DATASET_SQL,
+        "purchase_gaps": features.PURCHASE_GAPS_SQL,
+        "invoice_aov": clv.INVOICE_AOV_SQL,
+        "baseline_clv": clv.BASELINE_CLV_SQL,
+        "weekly_summary": clv.WEEKLY_SUMMARY_SQL,
+        "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
+        "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
+        "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
+        "gain_lift": compose("scored", CHURN_STANDIN_SQL, evaluation.GAIN_LIFT_SQL),
+    }

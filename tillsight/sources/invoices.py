@@ -129,3 +129,26 @@ def validate_upload(raw: DataFrame) -> DataFrame:
         F.array(*[F.lit(a) for a in absent]).cast("array<string>").alias("missing_fields"),
         (F.lit(not absent) & (F.col("kept_rows") > 0)).alias("passed"),
     )
+
+
+# Reference SQL (DuckDB) of the cleaning rule, used as the first step of the
+# reports' reference statements: the cleaned lines of view ``invoice_lines``.
+CLEANED_LINES_SQL = """
+SELECT CAST(TRY_CAST(trim(customer_id) AS DECIMAL(38,10)) AS BIGINT) AS customer_id,
+       invoice, stock_code, description, quantity, invoice_date, price, country,
+       quantity * price AS revenue, source_file, loaded_at
+FROM invoice_lines
+WHERE TRY_CAST(trim(customer_id) AS DECIMAL(38,10)) IS NOT NULL AND quantity >= 1 AND price > 0
+"""
+
+VALIDATE_UPLOAD_SQL = """
+SELECT count(*) AS raw_rows,
+       count(*) FILTER (WHERE TRY_CAST(trim(customer_id) AS DECIMAL(38,10)) IS NOT NULL
+                        AND quantity >= 1 AND price > 0) AS kept_rows,
+       count(*) - count(*) FILTER (WHERE TRY_CAST(trim(customer_id) AS DECIMAL(38,10)) IS NOT NULL
+                        AND quantity >= 1 AND price > 0) AS dropped_rows,
+       CAST([] AS VARCHAR[]) AS missing_fields,
+       count(*) FILTER (WHERE TRY_CAST(trim(customer_id) AS DECIMAL(38,10)) IS NOT NULL
+                        AND quantity >= 1 AND price > 0) > 0 AS passed
+FROM invoice_lines
+"""
