@@ -6,9 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.functions import ordering
 from tillsight.functions.ordering import exact_quantiles, running_totals, with_previous, with_row_number
 
 
+@pytest.fixture(autouse=True, params=["single_task", "range_partitioned"])
+def path(request, monkeypatch):
+    """Run every test through both the small-input path and the distributed path."""
+    if request.param == "range_partitioned":
+        monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def values(spark):
     rng = np.random.default_rng(7)

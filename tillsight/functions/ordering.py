@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,13 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Inputs up to this many rows are ordered in a single task; larger ones are
+# range-partitioned. The row count is checked before choosing.
+SINGLE_TASK_ROWS = 200_000
+
+
 def running_totals(df: DataFrame, order: Sequence, sums: dict[str, Column | str],
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, single_task_rows: int | None = None) -> DataFrame:
     """Add inclusive prefix sums of ``sums`` (name -> numeric column) in ``order``.
 
     Rows keep all their columns; each name in ``sums`` becomes a new column
@@ -40,6 +46,14 @@ def running_totals(df: DataFrame, order: Sequence, sums: dict[str, Column | str]
     order_cols = [_as_col(c) for c in order]
     weights = {name: _as_col(expr) for name, expr in sums.items()}
     base = df.withColumns({f"__w_{n}": w for n, w in weights.items()})
+    if single_task_rows is None:
+        single_task_rows = SINGLE_TASK_ROWS
+    if partitions is None and single_task_rows > 0:
+        # Kept for both the size check and the pass that follows; lost blocks
+        # are recomputed from lineage, which yields the same rows.
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
+        if base.limit(single_task_rows + 1).count() <= single_task_rows:
+            return _single_task_totals(base, order_cols, list(weights))
     n_parts = partitions or _num_partitions(df)
     ordered = (base.repartitionByRange(n_parts, *order_cols)
                .sortWithinPartitions(*order_cols)
@@ -85,6 +99,27 @@ def running_totals(df: DataFrame, order: Sequence, sums: dict[str, Column | str]
     return result.drop(*drop)
 
 
+def _single_task_totals(base: DataFrame, order_cols: list[Column], names: list[str]) -> DataFrame:
+    """Prefix sums of a small, size-checked input in one sorted task."""
+    ordered = base.repartition(1).sortWithinPartitions(*order_cols)
+    out_schema = T.StructType(
+        [f for f in ordered.schema.fields if not f.name.startswith("__w_")]
+        + [T.StructField(n, T.DoubleType(), True) for n in names])
+
+    def prefix(batches):
+        carry = {n: 0.0 for n in names}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for n in names:
+                cs = pd.to_numeric(pdf[f"__w_{n}"], errors="coerce").fillna(0.0).astype("float64").cumsum() + carry[n]
+                pdf[n] = cs
+                carry[n] = float(cs.iloc[-1])
+            yield pdf.drop(columns=[f"__w_{n}" for n in names])
+
+    return ordered.mapInPandas(prefix, out_schema)
+
+
 def with_row_number(df: DataFrame, order: Sequence, name: str = "row_number") -> DataFrame:
     """1-based position of each row in a total order, as bigint."""
     ranked = running_totals(df, order, {name: F.lit(1.0)})

@@ -52,8 +52,8 @@ def kmeans_segments(spark, data_dir) -> DataFrame:
 
 
 def kmeans_segmentation(spark, data_dir):
-    """Fit and name K-Means segments; report the labelled profile of each cluster."""
-    _segment_job(spark, data_dir)
+    """Fit and name K-Means segments (once per input); report the labelled profile of each cluster."""
+    kmeans_segments(spark, data_dir)
     return read_published(spark, data_dir, "segment_profiles")
 
 
