@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ from tillsight.functions.numeric import elapsed_days, money_sum, round_half_even
 from tillsight.functions.optimize import bfgs
 from tillsight.functions.ordering import exact_quantiles
 from tillsight.functions.special import bgnbd_tail_udf, digamma_np, lgamma_np
-from tillsight.operators.rfm import latest_time, rfm
+from tillsight.operators.rfm import customer_summary, latest_from_summary, rfm
 from tillsight.session import cut_lineage
 from tillsight.sources.invoices import CLEANED_LINES_SQL
 
@@ -40,8 +41,10 @@ def baseline_clv(cl: DataFrame, rfm_df: DataFrame | None = None, min_days: int =
                  cap_quantile: float = 0.95) -> DataFrame:
     """Order value x capped annual order rate x recency decay, per customer."""
     r = rfm_df if rfm_df is not None else rfm(cl)
-    first = cl.groupBy("customer_id").agg(F.min("invoice_date").alias("first_time"))
-    base = (r.join(first, "customer_id").crossJoin(F.broadcast(latest_time(cl)))
+    summary = customer_summary(cl).persist(StorageLevel.MEMORY_AND_DISK)
+    first = summary.select("customer_id", "first_time")
+    latest = latest_from_summary(summary)
+    base = (r.join(first, "customer_id").crossJoin(F.broadcast(latest))
             .withColumn("avg_order_value", F.col("monetary") / F.greatest(F.col("frequency"), F.lit(1)))
             .withColumn("observed_days", F.greatest(elapsed_days(F.col("first_time"), F.col("max_t")), F.lit(min_days)))
             .withColumn("annual_order_rate_raw", F.col("frequency") / (F.col("observed_days") / DAYS_PER_YEAR)))

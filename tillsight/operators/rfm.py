@@ -9,6 +9,7 @@ distributed prefix sums, so no single task ever holds all customers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +36,34 @@ def latest_time(cl: DataFrame) -> DataFrame:
     return cl.agg(F.max("invoice_date").alias("max_t"))
 
 
-def rfm_as_of(cl: DataFrame, as_of: Column | None = None, round_money: bool = True) -> DataFrame:
-    """RFM of every customer with lines at or before ``as_of``.
-
-    ``as_of`` is a column of a one-row frame joined in; by default the latest
-    invoice time of ``cl``. Frequency counts distinct invoices.
-    """
-    per_customer = cl.groupBy("customer_id").agg(
+def customer_summary(cl: DataFrame) -> DataFrame:
+    """Per customer: first and last invoice time, distinct invoices, exact revenue total."""
+    return cl.groupBy("customer_id").agg(
+        F.min("invoice_date").alias("first_time"),
         F.max("invoice_date").alias("last_time"),
         F.count_distinct("invoice").alias("frequency"),
         money_sum(F.col("revenue")).alias("monetary_raw"),
     )
-    ref = latest_time(cl) if as_of is None else as_of
+
+
+def latest_from_summary(per_customer: DataFrame) -> DataFrame:
+    """One-row frame ``max_t``: the latest invoice time, from the per-customer aggregate."""
+    return per_customer.agg(F.max("last_time").alias("max_t"))
+
+
+def rfm_as_of(cl: DataFrame, as_of: DataFrame | None = None, round_money: bool = True) -> DataFrame:
+    """RFM of every customer with lines at or before ``as_of``.
+
+    ``as_of`` is a one-row frame whose first column is the reference time; by
+    default the latest invoice time, taken from the per-customer aggregate
+    itself so the fact table is scanned once. Frequency counts distinct invoices.
+    """
+    per_customer = customer_summary(cl)
+    if as_of is None:
+        # Both the join and the one-row maximum read the cached aggregate, so
+        # the fact table is scanned and shuffled once.
+        per_customer = per_customer.persist(StorageLevel.MEMORY_AND_DISK)
+    ref = latest_from_summary(per_customer) if as_of is None else as_of
     joined = per_customer.crossJoin(F.broadcast(ref))
     ref_col = F.col(ref.columns[0])
     money = round_half_away(F.col("monetary_raw"), 2) if round_money else F.col("monetary_raw")
