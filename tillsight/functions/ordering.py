@@ -177,8 +177,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     else:
         total = per_value.agg(F.sum("__c").alias("__n"))
         ranked = ranked.crossJoin(F.broadcast(total)).withColumn("__start", F.lit(0.0))
-    prob_df = df.sparkSession.createDataFrame([(float(p),) for p in probs], "prob double")
-    cand = (ranked.crossJoin(F.broadcast(prob_df))
+    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
+    cand = (ranked.withColumn("prob", F.explode(prob_arr))
             .withColumn("__h", (F.col("__n") - 1) * F.col("prob"))
             .withColumn("__lo", F.floor("__h"))
             .withColumn("__hi", F.ceil("__h"))

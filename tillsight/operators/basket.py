@@ -230,23 +230,46 @@ def threshold_sensitivity(basket_df: DataFrame, supports: Sequence[float] = SENS
     n = basket_df.count()
     sets = frequent_itemsets(basket_df, min(supports), max_len, n)
     cands = cut_lineage(rule_candidates(sets, n))
-    rows = [("support_x_confidence", s, c, default[2]) for s in supports for c in confidences]
-    rows += [("support_x_lift", s, default[1], lift) for s in supports for lift in lifts]
-    rows.append(("__default", *default))
-    grid = spark.createDataFrame([(g, str(s), str(c), str(lf)) for g, s, c, lf in rows],
-                                 "grid string, s string, c string, l string").select(
-        "grid", F.col("s").cast("decimal(20,10)").alias("s"), F.col("c").cast("decimal(20,10)").alias("c"),
-        F.col("l").cast("decimal(20,10)").alias("l"))
     nn = F.lit(n).cast("decimal(38,0)")
-    cond = (F.col("c_ab").cast("decimal(38,0)") >= F.col("s") * nn) & meets(F.col("c"), F.col("l"), n)
-    joined = cands.crossJoin(F.broadcast(grid)).filter(cond).groupBy("grid", "s", "c", "l").agg(
-        F.count(F.lit(1)).alias("n_rules"))
-    counts = grid.join(joined, ["grid", "s", "c", "l"], "left").withColumn("n_rules", F.coalesce("n_rules", F.lit(0)))
-    base = counts.filter(F.col("grid") == "__default").select(F.col("n_rules").alias("__base"))
-    return counts.filter(F.col("grid") != "__default").crossJoin(base).select(
-        "grid", F.col("s").cast("double").alias("min_support"), F.col("c").cast("double").alias("min_confidence"),
-        F.col("l").cast("double").alias("min_lift"), F.col("n_rules").cast("bigint"),
-        (F.col("n_rules") - F.col("__base")).cast("bigint").alias("change_from_default")) \
+    c_ab, c_a, c_b = (F.col(c).cast("decimal(38,0)") for c in ("c_ab", "c_a", "c_b"))
+
+    def passed(values, test):
+        # How many thresholds of a sorted grid the rule meets (exact decimal tests).
+        out = F.lit(0)
+        for v in values:
+            out = out + test(_dec(v)).cast("int")
+        return out
+
+    sup_grid, conf_grid, lift_grid = sorted(supports), sorted(confidences), sorted(lifts)
+    tiers = cands.select(
+        passed(sup_grid, lambda t: c_ab >= t * nn).alias("ts"),
+        passed(conf_grid, lambda t: c_ab >= t * c_a).alias("tc"),
+        passed(lift_grid, lambda t: c_ab * nn >= t * c_a * c_b).alias("tl"),
+        (c_ab >= _dec(default[1]) * c_a).alias("conf_ok"),
+        (c_ab * nn >= _dec(default[2]) * c_a * c_b).alias("lift_ok"),
+        (c_ab >= _dec(default[0]) * nn).alias("sup_ok"))
+    # Rules meeting thresholds (s, c) are those whose tiers reach both indexes:
+    # counts per tier cell, then suffix sums over the small grid.
+    cells = {(r["ts"], r["tc"], r["tl"], r["conf_ok"], r["lift_ok"], r["sup_ok"]): r["n"]
+             for r in tiers.groupBy("ts", "tc", "tl", "conf_ok", "lift_ok", "sup_ok")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def count(si, pred):
+        return sum(v for (ts, tc, tl, c_ok, l_ok, s_ok), v in cells.items() if ts > si and pred(tc, tl, c_ok, l_ok))
+
+    default_n = sum(v for (ts, tc, tl, c_ok, l_ok, s_ok), v in cells.items() if s_ok and c_ok and l_ok)
+    rows = []
+    for si, sup in enumerate(sup_grid):
+        for ci, conf in enumerate(conf_grid):
+            li = lift_grid.index(default[2]) if default[2] in lift_grid else None
+            n_rules = count(si, lambda tc, tl, c_ok, l_ok: tc > ci and (tl > li if li is not None else l_ok))
+            rows.append(("support_x_confidence", sup, conf, default[2], n_rules, n_rules - default_n))
+        for li, lift in enumerate(lift_grid):
+            ci = conf_grid.index(default[1]) if default[1] in conf_grid else None
+            n_rules = count(si, lambda tc, tl, c_ok, l_ok: tl > li and (tc > ci if ci is not None else c_ok))
+            rows.append(("support_x_lift", sup, default[1], lift, n_rules, n_rules - default_n))
+    return spark.createDataFrame(rows, "grid string, min_support double, min_confidence double, min_lift double, "
+                                       "n_rules bigint, change_from_default bigint") \
         .orderBy("grid", "min_support", "min_confidence", "min_lift")
 
 
@@ -279,9 +302,9 @@ def bootstrap_rules(basket_df: DataFrame, replicates: int = 20, seed: int = 42,
     held to its own support threshold.
     """
     spark = basket_df.sparkSession
-    reps = spark.range(replicates).select(F.col("id").cast("int").alias("rep"))
     u = (F.abs(F.xxhash64(F.lit(seed), F.col("rep"), F.col("invoice"))) % F.lit(1 << 52)) / F.lit(float(1 << 52))
-    drawn = basket_df.select("invoice", "items").crossJoin(F.broadcast(reps)).withColumn("k", poisson_one(u))
+    drawn = basket_df.select("invoice", "items", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep")) \
+        .withColumn("k", poisson_one(u))
     drawn = drawn.filter(F.col("k") > 0)
     copies = drawn.select("rep", "items", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("copy"))
     tagged = cut_lineage(copies.select("rep", F.transform("items", lambda x: F.concat(F.col("rep").cast("string"), F.lit("|"), x))

@@ -55,17 +55,38 @@ def segment_value(dataset: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def campaign_plan(scores: DataFrame, dataset: DataFrame, quantiles: Sequence[float] = (0.9, 0.8, 0.7, 0.5)) -> DataFrame:
-    """Customers at or above each score quantile: size, mean CLV and segment mix."""
-    th = exact_quantiles(scores, "score", quantiles).select(F.col("prob").alias("quantile"),
-                                                           F.col("quantile").alias("threshold"))
-    j = scores.join(dataset.select("customer_id", "segment", "clv_estimate"), "customer_id", "left")
-    targeted = j.crossJoin(F.broadcast(th)).filter(F.col("score") >= F.col("threshold"))
-    per_q = targeted.groupBy("quantile").agg(F.count(F.lit(1)).alias("targeted_customers"),
-                                             F.avg("clv_estimate").alias("mean_clv"))
-    per_seg = targeted.groupBy("quantile", "segment", "threshold").agg(F.count(F.lit(1)).alias("segment_customers"))
-    return per_seg.join(per_q, "quantile").select(
-        F.col("quantile").cast("double"), "segment", "threshold", F.col("segment_customers").cast("bigint"),
-        F.col("targeted_customers").cast("bigint"), "mean_clv").orderBy(F.col("quantile").desc(), "segment")
+    """Customers at or above each score quantile: size, mean CLV and segment mix.
+
+    The cut-offs are nested (a higher quantile gives a higher threshold), so
+    each customer gets the index of the highest cut-off reached; counts and
+    CLV sums per (tier, segment) then add up over tiers. No row is repeated
+    per cut-off.
+    """
+    qs = sorted(quantiles, reverse=True)
+    th = {r["prob"]: r["quantile"] for r in exact_quantiles(scores, "score", qs).collect()}
+    thresholds = [th[q] for q in qs]
+    tier = F.lit(len(qs))
+    for i in reversed(range(len(qs))):
+        tier = F.when(F.col("score") >= F.lit(thresholds[i]), F.lit(i)).otherwise(tier)
+    j = scores.join(dataset.select("customer_id", "segment", "clv_estimate"), "customer_id", "left") \
+        .withColumn("tier", tier)
+    cells = j.filter(F.col("tier") < len(qs)).groupBy("tier", "segment").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("clv_estimate").alias("clv_sum"), F.count("clv_estimate").alias("clv_n"))
+    rows = cells.collect()
+    out = []
+    for i, q in enumerate(qs):
+        reached = [r for r in rows if r["tier"] <= i]
+        total = sum(r["n"] for r in reached)
+        clv_n = sum(r["clv_n"] for r in reached)
+        mean_clv = (sum(r["clv_sum"] or 0.0 for r in reached) / clv_n) if clv_n else None
+        by_seg: dict = {}
+        for r in reached:
+            by_seg[r["segment"]] = by_seg.get(r["segment"], 0) + r["n"]
+        for seg, n in by_seg.items():
+            out.append((float(q), seg, float(thresholds[i]), int(n), int(total), mean_clv))
+    return scores.sparkSession.createDataFrame(
+        out, "quantile double, segment string, threshold double, segment_customers bigint, "
+             "targeted_customers bigint, mean_clv double").orderBy(F.col("quantile").desc(), "segment")
 
 
 def contact_list(scores: DataFrame, dataset: DataFrame, n: int = 50) -> DataFrame:
