@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,24 +100,12 @@ def running_totals(df: DataFrame, order: Sequence, sums: dict[str, Column | str]
 
 
 def _single_task_totals(base: DataFrame, order_cols: list[Column], names: list[str]) -> DataFrame:
-    """Prefix sums of a small, size-checked input in one sorted task."""
-    ordered = base.repartition(1).sortWithinPartitions(*order_cols)
-    out_schema = T.StructType(
-        [f for f in ordered.schema.fields if not f.name.startswith("__w_")]
-        + [T.StructField(n, T.DoubleType(), True) for n in names])
-
-    def prefix(batches):
-        carry = {n: 0.0 for n in names}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for n in names:
-                cs = pd.to_numeric(pdf[f"__w_{n}"], errors="coerce").fillna(0.0).astype("float64").cumsum() + carry[n]
-                pdf[n] = cs
-                carry[n] = float(cs.iloc[-1])
-            yield pdf.drop(columns=[f"__w_{n}" for n in names])
-
-    return ordered.mapInPandas(prefix, out_schema)
+    """Prefix sums of a small, size-checked input: one ordered running window in the JVM."""
+    # The input was checked to hold at most SINGLE_TASK_ROWS rows, so one task suffices.
+    w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = base.withColumns({n: F.sum(F.coalesce(F.col(f"__w_{n}").cast("double"), F.lit(0.0))).over(w)
+                            for n in names})
+    return out.drop(*[f"__w_{n}" for n in names])
 
 
 def with_row_number(df: DataFrame, order: Sequence, name: str = "row_number") -> DataFrame:

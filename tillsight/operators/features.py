@@ -7,6 +7,7 @@ cutoff, reduced per (customer, invoice, side) and then per customer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,7 @@ def _invoice_sides(cl: DataFrame, cutoff: DataFrame) -> DataFrame:
         F.first("cutoff").alias("cutoff"))
 
 
-def cutoff_features(cl: DataFrame, horizon_days: int) -> DataFrame:
-    """RFM, tenure and basket size at the cutoff plus ``bought_after`` (0/1)."""
-    cut = cutoff_frame(cl, horizon_days)
-    inv = _invoice_sides(cl, cut)
+def _features_from_sides(inv: DataFrame, cut: DataFrame) -> DataFrame:
     b = F.col("before")
     per = inv.groupBy("customer_id").agg(
         F.max(F.when(b, F.col("last_time"))).alias("last_time"),
@@ -57,6 +55,25 @@ def cutoff_features(cl: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
+def _gaps_from_sides(inv: DataFrame) -> DataFrame:
+    before = inv.filter(F.col("before")).select("customer_id", "invoice", F.col("first_time").alias("t"))
+    lagged = with_previous(before, ["t", "invoice"], "customer_id", ["t"])
+    gaps = lagged.filter(F.col("prev_t").isNotNull()).withColumn(
+        "gap", elapsed_days(F.col("prev_t"), F.col("t")).cast("double"))
+    per = gaps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("gap").alias("mean_gap"),
+                                          F.stddev_samp("gap").alias("sd_gap"))
+    return per.select("customer_id", F.col("n_gaps").cast("bigint"),
+                      F.col("mean_gap").alias("avg_days_between_orders"),
+                      F.when((F.col("mean_gap") != 0) & F.col("sd_gap").isNotNull() & ~F.isnan("sd_gap"),
+                             F.col("sd_gap") / F.col("mean_gap")).alias("purchase_regularity"))
+
+
+def cutoff_features(cl: DataFrame, horizon_days: int) -> DataFrame:
+    """RFM, tenure and basket size at the cutoff plus ``bought_after`` (0/1)."""
+    cut = cutoff_frame(cl, horizon_days)
+    return _features_from_sides(_invoice_sides(cl, cut), cut)
+
+
 def churn_dataset(cl: DataFrame, horizon: int = 90) -> DataFrame:
     """Churn features and label (1 = no purchase after the cutoff)."""
     f = cutoff_features(cl, horizon)
@@ -66,30 +83,34 @@ def churn_dataset(cl: DataFrame, horizon: int = 90) -> DataFrame:
 
 
 def purchase_gaps(cl: DataFrame, horizon: int = 30) -> DataFrame:
-    """Days between consecutive invoices before the cutoff: count, mean and CV."""
+    """Days between consecutive invoices before the cutoff: count, mean and CV.
+
+    An invoice's time is its earliest line; the previous invoice of the same
+    customer comes from a distributed lag, so a customer with a large share of
+    all invoices is still spread over many tasks.
+    """
     cut = cutoff_frame(cl, horizon)
-    before = cl.crossJoin(F.broadcast(cut)).filter(F.col("invoice_date") <= F.col("cutoff"))
-    inv = before.groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("t"))
-    lagged = with_previous(inv, ["t", "invoice"], "customer_id", ["t"])
-    gaps = lagged.filter(F.col("prev_t").isNotNull()).withColumn(
-        "gap", elapsed_days(F.col("prev_t"), F.col("t")).cast("double"))
-    per = gaps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("gap").alias("mean_gap"),
-                                          F.stddev_samp("gap").alias("sd_gap"))
-    return per.select("customer_id", F.col("n_gaps").cast("bigint"),
-                      F.col("mean_gap").alias("avg_days_between_orders"),
-                      F.when((F.col("mean_gap") != 0) & F.col("sd_gap").isNotNull() & ~F.isnan("sd_gap"),
-                             F.col("sd_gap") / F.col("mean_gap")).alias("purchase_regularity"))
+    return _gaps_from_sides(_invoice_sides(cl, cut))
 
 
 def propensity_dataset(cl: DataFrame, horizon: int = 30) -> DataFrame:
-    """Purchase features at the cutoff, gap statistics (median-filled) and label."""
-    f = cutoff_features(cl, horizon)
-    gaps = purchase_gaps(cl, horizon).select("customer_id", "avg_days_between_orders", "purchase_regularity")
+    """Purchase features at the cutoff, gap statistics (median-filled) and label.
+
+    Features and gaps share one per-invoice aggregate, kept for both uses.
+    """
+    cut = cutoff_frame(cl, horizon)
+    inv = _invoice_sides(cl, cut).persist(StorageLevel.MEMORY_AND_DISK)
+    f = _features_from_sides(inv, cut)
+    gaps = _gaps_from_sides(inv).select("customer_id", "avg_days_between_orders", "purchase_regularity")
     joined = f.join(gaps, "customer_id", "left")
-    med_gap = exact_quantiles(joined, "avg_days_between_orders", [0.5]).select(F.col("quantile").alias("__mg"))
-    med_reg = exact_quantiles(joined, "purchase_regularity", [0.5]).select(F.col("quantile").alias("__mr"))
-    filled = (joined.crossJoin(F.broadcast(med_gap.agg(F.max("__mg").alias("__mg"))))
-              .crossJoin(F.broadcast(med_reg.agg(F.max("__mr").alias("__mr"))))
+    long = joined.select(F.explode(F.array(
+        F.struct(F.lit("gap").alias("m"), F.col("avg_days_between_orders").alias("v")),
+        F.struct(F.lit("reg").alias("m"), F.col("purchase_regularity").alias("v")))).alias("e")) \
+        .select(F.col("e.m").alias("m"), F.col("e.v").alias("v"))
+    med = exact_quantiles(long, "v", [0.5], ["m"]).groupBy().agg(
+        F.max(F.when(F.col("m") == "gap", F.col("quantile"))).alias("__mg"),
+        F.max(F.when(F.col("m") == "reg", F.col("quantile"))).alias("__mr"))
+    filled = (joined.crossJoin(F.broadcast(med))
               .withColumn("avg_days_between_orders", F.coalesce("avg_days_between_orders", "__mg"))
               .withColumn("purchase_regularity", F.coalesce("purchase_regularity", "__mr")))
     return filled.select(
