@@ -99,7 +99,7 @@ def cohens_d(df: DataFrame, group: str, a: str, b: str, metrics: Sequence[str] =
         "metric", round_half_away(F.col("d"), 6).alias("d"), effect_band(F.col("d")).alias("band"))
 
 
-def _midrank_sums(long: DataFrame, groups_of_interest: Sequence[str] | None = None) -> DataFrame:
+def _midrank_sums(long: DataFrame) -> DataFrame:
     """Per (metric, grp): n and rank sum, plus per-metric n and tie term.
 
     ``long`` has (grp, metric, value). Values are counted per (metric, value,
