@@ -31,8 +31,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+_FINGERPRINTS: dict[tuple[str, str], str] = {}
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Hash of the input folder's file names, sizes and modification times."""
+    """Hash of the input folder's file names, sizes and modification times.
+
+    Computed once per application and folder: the folder is listed on the
+    first call only, which matters for inputs made of many files.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _FINGERPRINTS:
+        _FINGERPRINTS[key] = _fingerprint(spark, data_dir)
+    return _FINGERPRINTS[key]
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     fs, hpath = _fs(spark, data_dir)
     digest = hashlib.sha1(TABLE_VERSION.encode())
     if fs.exists(hpath):
