@@ -21,7 +21,7 @@ REPORTS = {
     "shop_basket_sizes": sales.shop_basket_sizes, "shop_key_profile": sales.shop_key_profile,
     "join_coverage": sales.join_coverage, "churn_dataset": customers.churn_dataset,
     "purchase_gaps": customers.purchase_gaps, "invoice_aov": sales.invoice_aov,
-    "weekly_summary": customers.weekly_summary, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "weekly_summary": customers.weekly_summary, "baseline_clv": sales.baseline_clv, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 
@@ -37,13 +37,6 @@ def test_report_matches_reference(spark, request, name, which):
     assert_frames_match(got, want)
 
 
-def test_baseline_clv_matches_reference_up_to_ties(spark, sf001):
-    got = sales.baseline_clv(spark, sf001).toPandas()
-    want = duck(sf001).execute(oracles.reference_sql()["baseline_clv"]).df()
-    want.columns = list(got.columns)
-    assert_frames_match(got, want, rel=1e-4)
-
-
 def test_rule_tables_are_consistent(spark, sf001):
     rules = baskets.association_rules(spark, sf001).collect()
     assert rules, "sample data holds basket signal"

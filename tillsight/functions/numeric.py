@@ -12,8 +12,14 @@ def round_half_away(col: Column, digits: int) -> Column:
 
 
 def round_half_even(col: Column, digits: int) -> Column:
-    """Round half to even (banker's rounding)."""
-    return F.bround(col, digits)
+    """Round half to even on the binary value, as numpy's ``round`` does.
+
+    The value is scaled by 10^digits, rounded to the nearest integer with ties
+    to even (``rint``) and scaled back, so results match array libraries bit
+    for bit rather than rounding the shortest decimal form of the double.
+    """
+    scale = float(10 ** digits)
+    return F.when(col.isNull(), F.lit(None).cast("double")).otherwise(F.rint(col * scale) / scale)
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.numeric import round_half_even
 from tillsight.session import cut_lineage
 
 COMPLETE_THE_SET = "Complete the Set"
@@ -213,8 +214,9 @@ def recommendations(rules: DataFrame, typed: DataFrame, descriptions: DataFrame)
         d.select(F.col("stock_code").alias("recommended_stock_code"), F.col("description").alias("recommended_description")),
         "recommended_stock_code", "left")
     return out.select("stock_code", "description", "recommended_stock_code", "recommended_description", "rule_type",
-                      F.bround("support", 4).alias("support"), F.bround("confidence", 4).alias("confidence"),
-                      F.bround("lift", 4).alias("lift"))
+                      round_half_even(F.col("support"), 4).alias("support"),
+                      round_half_even(F.col("confidence"), 4).alias("confidence"),
+                      round_half_even(F.col("lift"), 4).alias("lift"))
 
 
 # ------------------------------------------------------------ sensitivity
