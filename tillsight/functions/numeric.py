@@ -7,8 +7,21 @@ from pyspark.sql import functions as F
 
 
 def round_half_away(col: Column, digits: int) -> Column:
-    """Round half away from zero (the rule of SQL ``ROUND``)."""
-    return F.round(col, digits)
+    """Round half away from zero on the scaled binary value, as SQL engines round doubles.
+
+    x is multiplied by 10^digits; the product is rounded to the nearest
+    integer with halves away from zero and divided back.
+    """
+    scale = float(10 ** digits)
+    v = col.cast("double") * F.lit(scale)
+    whole = F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).cast("double")
+    rounded = whole + F.when(F.abs(v - whole) >= 0.5, F.signum(v)).otherwise(F.lit(0.0))
+    return F.when(col.isNull(), F.lit(None).cast("double")).otherwise(rounded / F.lit(scale))
+
+
+def round_money(col: Column, digits: int = 2) -> Column:
+    """Round an exactly summed money amount half away from zero in decimal arithmetic."""
+    return F.round(col.cast("decimal(38,10)"), digits).cast("double")
 
 
 def round_half_even(col: Column, digits: int) -> Column:

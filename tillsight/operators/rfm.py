@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import elapsed_days, money_sum, round_half_away
+from tillsight.functions.numeric import round_money as round_money_value
 from tillsight.functions.ordering import ntile_from_row_number, with_row_number
 from tillsight.sources.invoices import CLEANED_LINES_SQL
 
@@ -66,7 +67,7 @@ def rfm_as_of(cl: DataFrame, as_of: DataFrame | None = None, round_money: bool =
     ref = latest_from_summary(per_customer) if as_of is None else as_of
     joined = per_customer.crossJoin(F.broadcast(ref))
     ref_col = F.col(ref.columns[0])
-    money = round_half_away(F.col("monetary_raw"), 2) if round_money else F.col("monetary_raw")
+    money = round_money_value(F.col("monetary_raw"), 2) if round_money else F.col("monetary_raw")
     return joined.select(
         "customer_id",
         elapsed_days(F.col("last_time"), ref_col).alias("recency_days"),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import money_sum, round_half_away
+from tillsight.functions.numeric import money_sum, round_money
 from tillsight.functions.ordering import exact_quantiles
 from tillsight.operators.features import seeded_hash
 
@@ -22,7 +22,7 @@ RISK_BANDS = ["High", "Medium", "Low"]
 def overview_kpis(cl: DataFrame, clv: DataFrame) -> DataFrame:
     """Customers, revenue, invoices, repeat-customer rate and mean baseline CLV."""
     base = cl.agg(F.count_distinct("customer_id").alias("customers"),
-                  round_half_away(money_sum(F.col("revenue")), 2).alias("revenue"),
+                  round_money(money_sum(F.col("revenue")), 2).alias("revenue"),
                   F.count_distinct("invoice").alias("invoices"))
     repeat = (cl.groupBy("customer_id").agg(F.count_distinct("invoice").alias("o"))
               .agg(F.avg((F.col("o") > 1).cast("double")).alias("repeat_rate")))
