@@ -21,7 +21,9 @@ REPORTS = {
     "shop_basket_sizes": sales.shop_basket_sizes, "shop_key_profile": sales.shop_key_profile,
     "join_coverage": sales.join_coverage, "churn_dataset": customers.churn_dataset,
     "purchase_gaps": customers.purchase_gaps, "invoice_aov": sales.invoice_aov,
-    "weekly_summary": customers.weekly_summary, "baseline_clv": sales.baseline_clv, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "weekly_summary": customers.weekly_summary, "baseline_clv": sales.baseline_clv,
+    "propensity_dataset": customers.propensity_dataset, "customer_dataset": customers.customer_dataset,
+    "segment_summary": customers.segment_summary, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 

@@ -179,3 +179,15 @@ SELECT customer_id, count(gap) AS n_gaps, avg(gap) AS avg_days_between_orders,
        CASE WHEN avg(gap) <> 0 AND count(gap) > 1 THEN stddev_samp(gap) / avg(gap) END AS purchase_regularity
 FROM g WHERE gap IS NOT NULL GROUP BY customer_id
 """
+
+PROPENSITY_DATASET_SQL = (
+    "WITH base AS (SELECT * FROM (" + CHURN_DATASET_SQL.replace("INTERVAL 90 DAY", "INTERVAL 30 DAY") + ") b0), "
+    "gaps AS (SELECT * FROM (" + PURCHASE_GAPS_SQL + ") g0), "
+    """j AS (SELECT b.*, g.avg_days_between_orders AS a, g.purchase_regularity AS r
+           FROM base b LEFT JOIN gaps g USING (customer_id)),
+med AS (SELECT median(a) AS ma, median(r) AS mr FROM j)
+SELECT customer_id, recency_days, frequency, monetary, tenure_days, avg_basket_size,
+       coalesce(a, ma) AS avg_days_between_orders, coalesce(r, mr) AS purchase_regularity,
+       recency_days / greatest(coalesce(a, ma), 1) AS recency_ratio, 1 - churned AS will_purchase
+FROM j, med
+""")

@@ -7,7 +7,7 @@ Each runs over the input tables registered as views under their own names.
 
 from __future__ import annotations
 
-from tillsight.operators import clv, cohort, descriptive, evaluation, features, quality, rfm
+from tillsight.operators import clv, cohort, descriptive, evaluation, features, quality, rfm, stats
 from tillsight.sources import invoices
 
 
@@ -20,6 +20,19 @@ def compose(name: str, base_sql: str, sql: str) -> str:
     return head + " " + body
 
 
+CUSTOMER_DATASET_SQL = (
+    "WITH s AS (SELECT * FROM (" + rfm.RFM_SCORES_SQL + ") s0), "
+    "c AS (SELECT * FROM (" + clv.BASELINE_CLV_SQL + ") c0), "
+    "l AS (" + invoices.CLEANED_LINES_SQL + "), "
+    """reg AS (SELECT customer_id, count(*) FILTER (WHERE country = 'United Kingdom') AS h,
+                  count(*) FILTER (WHERE country IS NOT NULL AND country <> 'United Kingdom') AS o
+           FROM l GROUP BY customer_id)
+SELECT s.customer_id, s.recency_days, s.frequency, s.monetary, s.segment, c.clv_estimate,
+       CASE WHEN coalesce(h, 0) >= coalesce(o, 0) THEN 'UK' ELSE 'Non-UK' END AS region,
+       CAST(s.recency_days > 90 AS INTEGER) AS churned_snapshot
+FROM s LEFT JOIN c USING (customer_id) LEFT JOIN reg USING (customer_id)
+""")
+
 CHURN_STANDIN_SQL = ("SELECT customer_id, recency_days / (recency_days + 90.0) AS score, churned AS label "
                      "FROM (" + features.CHURN_DATASET_SQL + ") cd")
 
@@ -52,9 +65,12 @@ def reference_sql() -> dict[str, str]:
         "join_coverage": quality.JOIN_COVERAGE_SQL,
         "churn_dataset": features.CHURN_DATASET_SQL,
         "purchase_gaps": features.PURCHASE_GAPS_SQL,
+        "propensity_dataset": features.PROPENSITY_DATASET_SQL,
         "invoice_aov": clv.INVOICE_AOV_SQL,
         "baseline_clv": clv.BASELINE_CLV_SQL,
         "weekly_summary": clv.WEEKLY_SUMMARY_SQL,
+        "customer_dataset": CUSTOMER_DATASET_SQL,
+        "segment_summary": compose("customer_dataset", CUSTOMER_DATASET_SQL, stats.SEGMENT_SUMMARY_SQL),
         "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
         "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
         "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
