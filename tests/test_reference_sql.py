@@ -23,7 +23,9 @@ REPORTS = {
     "purchase_gaps": customers.purchase_gaps, "invoice_aov": sales.invoice_aov,
     "weekly_summary": customers.weekly_summary, "baseline_clv": sales.baseline_clv,
     "propensity_dataset": customers.propensity_dataset, "customer_dataset": customers.customer_dataset,
-    "segment_summary": customers.segment_summary, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "segment_summary": customers.segment_summary, "box_stats": customers.box_stats,
+    "normalized_profile": customers.normalized_profile, "trim_outliers": customers.trim_outliers,
+    "score_histogram": customers.score_histogram, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 

@@ -168,3 +168,41 @@ def approx_quantiles(values: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.7
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     return arr.select("metric", F.inline(F.arrays_zip(probs_arr.alias("q"), F.col("vals").alias("value")))) \
         .select("metric", F.col("q").cast("double"), F.col("value").cast("double")).orderBy("metric", "q")
+
+
+# Reference SQL (DuckDB) of reports over ``customer_dataset`` / ``clv`` / ``scored`` relations.
+BOX_STATS_SQL = """
+SELECT segment, count(*) AS n, CAST(min(monetary) AS DOUBLE) AS min, quantile_cont(monetary, 0.25) AS q1,
+       quantile_cont(monetary, 0.5) AS median, quantile_cont(monetary, 0.75) AS q3,
+       CAST(max(monetary) AS DOUBLE) AS max
+FROM customer_dataset GROUP BY segment
+"""
+
+NORMALIZED_PROFILE_SQL = """
+WITH long AS (
+  SELECT segment, 'recency_days' AS metric, CAST(recency_days AS DOUBLE) AS v FROM customer_dataset UNION ALL
+  SELECT segment, 'frequency', CAST(frequency AS DOUBLE) FROM customer_dataset UNION ALL
+  SELECT segment, 'monetary', monetary FROM customer_dataset UNION ALL
+  SELECT segment, 'clv_estimate', clv_estimate FROM customer_dataset),
+rng AS (SELECT metric, min(v) lo, max(v) hi FROM long GROUP BY metric),
+m AS (SELECT segment, metric, avg(v) segment_mean FROM long GROUP BY segment, metric)
+SELECT segment, metric, segment_mean,
+       CASE WHEN hi = lo THEN 0.5 ELSE (segment_mean - lo) / (hi - lo) END AS scaled
+FROM m JOIN rng USING (metric)
+"""
+
+TRIM_OUTLIERS_SQL = """
+WITH cap AS (SELECT quantile_cont(clv_estimate, 0.98) AS cap FROM clv)
+SELECT customer_id, clv_estimate, cap FROM clv, cap WHERE clv_estimate <= cap
+"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH r AS (SELECT min(score) lo0, max(score) hi0, count(*) n FROM scored),
+b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END hi, n
+      FROM r),
+c AS (SELECT CAST(least(floor((score - lo) / ((hi - lo) / 40)) + 1, 40) AS INTEGER) bin, count(*) cnt
+      FROM scored, b GROUP BY 1)
+SELECT CAST(g.i AS INTEGER) AS bin, lo + (g.i - 1) * (hi - lo) / 40 AS lower, lo + g.i * (hi - lo) / 40 AS upper,
+       coalesce(cnt, 0) AS count, coalesce(cnt, 0) / (n * (hi - lo) / 40) AS density
+FROM range(1, 41) g(i) CROSS JOIN b LEFT JOIN c ON c.bin = g.i
+"""

@@ -7,7 +7,7 @@ Each runs over the input tables registered as views under their own names.
 
 from __future__ import annotations
 
-from tillsight.operators import clv, cohort, descriptive, evaluation, features, quality, rfm, stats
+from tillsight.operators import clv, cohort, descriptive, evaluation, features, quality, rfm, stats, targeting
 from tillsight.sources import invoices
 
 
@@ -71,6 +71,10 @@ def reference_sql() -> dict[str, str]:
         "weekly_summary": clv.WEEKLY_SUMMARY_SQL,
         "customer_dataset": CUSTOMER_DATASET_SQL,
         "segment_summary": compose("customer_dataset", CUSTOMER_DATASET_SQL, stats.SEGMENT_SUMMARY_SQL),
+        "box_stats": compose("customer_dataset", CUSTOMER_DATASET_SQL, targeting.BOX_STATS_SQL),
+        "normalized_profile": compose("customer_dataset", CUSTOMER_DATASET_SQL, targeting.NORMALIZED_PROFILE_SQL),
+        "trim_outliers": compose("clv", clv.BASELINE_CLV_SQL, targeting.TRIM_OUTLIERS_SQL),
+        "score_histogram": compose("scored", CHURN_STANDIN_SQL, targeting.SCORE_HISTOGRAM_SQL),
         "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
         "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
         "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
