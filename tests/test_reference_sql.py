@@ -25,7 +25,9 @@ REPORTS = {
     "propensity_dataset": customers.propensity_dataset, "customer_dataset": customers.customer_dataset,
     "segment_summary": customers.segment_summary, "box_stats": customers.box_stats,
     "normalized_profile": customers.normalized_profile, "trim_outliers": customers.trim_outliers,
-    "score_histogram": customers.score_histogram, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "score_histogram": customers.score_histogram, "product_descriptions": baskets.product_descriptions,
+    "baskets": baskets.baskets, "retention_matrix": sales.retention_matrix,
+    "operating_points": customers.operating_points, "classification_report": customers.classification_report, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 

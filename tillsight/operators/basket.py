@@ -399,3 +399,20 @@ def explore_rules(rules: DataFrame, typed: DataFrame, types: Sequence[str] = (CO
     return top.join(counts, "rule_type").select(
         "rule_type", F.col("rank").cast("int"), "antecedents", "consequents", "lift",
         F.col("n_rules").cast("bigint")).orderBy("rule_type", "rank")
+
+
+# Reference SQL (DuckDB) of descriptions and baskets, over the cleaned lines ``cl``.
+PRODUCT_DESCRIPTIONS_SQL = """
+, c AS (SELECT stock_code, description, count(*) n FROM cl WHERE description IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT stock_code, description, row_number() OVER (PARTITION BY stock_code ORDER BY n DESC, description) rn
+      FROM c)
+SELECT codes.stock_code, r.description, coalesce(v.n_variants, 0) AS n_variants
+FROM (SELECT DISTINCT stock_code FROM cl) codes
+LEFT JOIN r ON r.stock_code = codes.stock_code AND r.rn = 1
+LEFT JOIN (SELECT stock_code, count(*) n_variants FROM c GROUP BY 1) v ON v.stock_code = codes.stock_code
+"""
+
+BASKETS_SQL = """
+SELECT invoice, list_sort(list(DISTINCT stock_code)) AS items, CAST(count(DISTINCT stock_code) AS INTEGER) AS n_items
+FROM cl GROUP BY invoice HAVING count(DISTINCT stock_code) >= 2
+"""

@@ -219,3 +219,29 @@ SELECT pct, CAST(floor(n * pct) AS BIGINT) AS k,
        (SELECT coalesce(sum(label), 0) FROM r WHERE rn <= floor(n * pct)) / p / pct AS lift
 FROM b, t ORDER BY pct
 """
+
+OPERATING_POINTS_SQL = """
+WITH r AS (SELECT score, label, row_number() OVER (ORDER BY score DESC, customer_id) rn FROM scored),
+t AS (SELECT count(*) n, sum(label) p FROM scored),
+b AS (SELECT unnest([0.10, 0.15, 0.20, 0.25, 0.30]) budget)
+SELECT budget, CAST(floor(n * budget) AS BIGINT) AS k,
+       (SELECT score FROM r WHERE rn = floor(n * budget)) AS threshold,
+       (SELECT sum(label) FROM r WHERE rn <= floor(n * budget)) / nullif(floor(n * budget), 0) AS precision,
+       coalesce((SELECT sum(label) FROM r WHERE rn <= floor(n * budget)), 0) / p AS recall
+FROM b, t ORDER BY budget
+"""
+
+CLASSIFICATION_REPORT_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE score > 0.5 AND label = 1) tp, count(*) FILTER (WHERE score > 0.5 AND label = 0) fp,
+                  count(*) FILTER (WHERE score <= 0.5 AND label = 1) fn, count(*) FILTER (WHERE score <= 0.5 AND label = 0) tn
+           FROM scored),
+m AS (SELECT coalesce(tp / nullif(tp + fp, 0), 0) p1, coalesce(tp / nullif(tp + fn, 0), 0) r1,
+             coalesce(tn / nullif(tn + fn, 0), 0) p0, coalesce(tn / nullif(tn + fp, 0), 0) r0,
+             tp + fn s1, tn + fp s0, (tp + tn) / (tp + tn + fp + fn) acc, tp + tn + fp + fn n FROM c),
+f AS (SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) f1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) f0 FROM m)
+SELECT '0' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f UNION ALL
+SELECT '1', p1, r1, f1, s1 FROM f UNION ALL
+SELECT 'accuracy', NULL, NULL, acc, n FROM f UNION ALL
+SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f UNION ALL
+SELECT 'weighted avg', (s0 * p0 + s1 * p1) / n, (s0 * r0 + s1 * r1) / n, (s0 * f0 + s1 * f1) / n, n FROM f
+"""

@@ -7,7 +7,7 @@ Each runs over the input tables registered as views under their own names.
 
 from __future__ import annotations
 
-from tillsight.operators import clv, cohort, descriptive, evaluation, features, quality, rfm, stats, targeting
+from tillsight.operators import basket, clv, cohort, descriptive, evaluation, features, quality, rfm, stats, targeting
 from tillsight.sources import invoices
 
 
@@ -75,6 +75,11 @@ def reference_sql() -> dict[str, str]:
         "normalized_profile": compose("customer_dataset", CUSTOMER_DATASET_SQL, targeting.NORMALIZED_PROFILE_SQL),
         "trim_outliers": compose("clv", clv.BASELINE_CLV_SQL, targeting.TRIM_OUTLIERS_SQL),
         "score_histogram": compose("scored", CHURN_STANDIN_SQL, targeting.SCORE_HISTOGRAM_SQL),
+        "product_descriptions": "WITH cl AS (" + invoices.CLEANED_LINES_SQL + ")" + basket.PRODUCT_DESCRIPTIONS_SQL,
+        "baskets": "WITH cl AS (" + invoices.CLEANED_LINES_SQL + ")" + basket.BASKETS_SQL,
+        "retention_matrix": cohort.RETENTION_MATRIX_SQL,
+        "operating_points": compose("scored", CHURN_STANDIN_SQL, evaluation.OPERATING_POINTS_SQL),
+        "classification_report": compose("scored", CHURN_STANDIN_SQL, evaluation.CLASSIFICATION_REPORT_SQL),
         "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
         "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
         "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
