@@ -27,7 +27,9 @@ REPORTS = {
     "normalized_profile": customers.normalized_profile, "trim_outliers": customers.trim_outliers,
     "score_histogram": customers.score_histogram, "product_descriptions": baskets.product_descriptions,
     "baskets": baskets.baskets, "retention_matrix": sales.retention_matrix,
-    "operating_points": customers.operating_points, "classification_report": customers.classification_report, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "operating_points": customers.operating_points, "classification_report": customers.classification_report,
+    "cohens_d": customers.cohens_d, "overview_kpis": sales.overview_kpis, "segment_value": customers.segment_value,
+    "score_deciles": customers.score_deciles, "contact_list": customers.contact_list, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 

@@ -253,3 +253,22 @@ SELECT segment, count(*) AS customers, round_even(avg(recency_days), 4) AS avg_r
        round_even(avg(CASE WHEN region = 'UK' THEN 1.0 ELSE 0.0 END), 4) AS uk_share
 FROM customer_dataset GROUP BY segment
 """
+
+COHENS_D_SQL = """
+WITH long AS (
+  SELECT region, 'recency_days' AS metric, 0 AS o, CAST(recency_days AS DOUBLE) AS v FROM customer_dataset UNION ALL
+  SELECT region, 'frequency', 1, CAST(frequency AS DOUBLE) FROM customer_dataset UNION ALL
+  SELECT region, 'monetary', 2, monetary FROM customer_dataset UNION ALL
+  SELECT region, 'clv_estimate', 3, clv_estimate FROM customer_dataset),
+g AS (SELECT metric, o, count(v) FILTER (WHERE region = 'UK') na, count(v) FILTER (WHERE region = 'Non-UK') nb,
+             avg(v) FILTER (WHERE region = 'UK') ma, avg(v) FILTER (WHERE region = 'Non-UK') mb,
+             var_samp(v) FILTER (WHERE region = 'UK') va, var_samp(v) FILTER (WHERE region = 'Non-UK') vb
+      FROM long GROUP BY metric, o),
+d AS (SELECT metric, o, CASE WHEN na < 2 OR nb < 2 THEN NULL
+                            WHEN sqrt(((na - 1) * va + (nb - 1) * vb) / (na + nb - 2)) = 0 THEN 0.0
+                            ELSE (ma - mb) / sqrt(((na - 1) * va + (nb - 1) * vb) / (na + nb - 2)) END AS d FROM g)
+SELECT metric, round(d, 6) AS d,
+       CASE WHEN d IS NULL THEN NULL WHEN abs(d) < 0.2 THEN 'negligible' WHEN abs(d) < 0.5 THEN 'small'
+            WHEN abs(d) < 0.8 THEN 'medium' ELSE 'large' END AS band
+FROM d ORDER BY o
+"""

@@ -206,3 +206,35 @@ SELECT CAST(g.i AS INTEGER) AS bin, lo + (g.i - 1) * (hi - lo) / 40 AS lower, lo
        coalesce(cnt, 0) AS count, coalesce(cnt, 0) / (n * (hi - lo) / 40) AS density
 FROM range(1, 41) g(i) CROSS JOIN b LEFT JOIN c ON c.bin = g.i
 """
+
+OVERVIEW_KPIS_SQL = """
+, k AS (SELECT count(DISTINCT customer_id) customers, CAST(round(sum(CAST(revenue AS DECIMAL(20,6))), 2) AS DOUBLE) revenue,
+               count(DISTINCT invoice) invoices FROM l),
+r AS (SELECT avg(CASE WHEN n > 1 THEN 1.0 ELSE 0.0 END) repeat_rate
+      FROM (SELECT customer_id, count(DISTINCT invoice) n FROM l GROUP BY 1))
+SELECT customers, revenue, invoices, repeat_rate, (SELECT avg(clv_estimate) FROM clv) AS mean_clv FROM k, r
+"""
+
+SEGMENT_VALUE_SQL = """
+, j AS (SELECT d.*, s.score FROM customer_dataset d LEFT JOIN scores s USING (customer_id))
+SELECT segment, count(*) AS customers, count(*) / (SELECT count(*) FROM customer_dataset) AS customer_share,
+       sum(monetary) AS revenue, sum(monetary) / (SELECT sum(monetary) FROM customer_dataset) AS revenue_share,
+       avg(clv_estimate) AS mean_clv, avg(score) AS mean_score
+FROM j GROUP BY segment
+"""
+
+SCORE_DECILES_SQL = """
+, r AS (SELECT score, row_number() OVER (ORDER BY score) rn FROM scores),
+m AS (SELECT score, avg(rn) OVER (PARTITION BY score) mid FROM r),
+d AS (SELECT score, CAST(least(greatest(floor(10 * mid / (SELECT count(*) FROM scores)), 1), 10) AS INTEGER) decile
+      FROM m)
+SELECT decile, count(*) AS customers, avg(score) AS mean_score, min(score) AS min_score, max(score) AS max_score
+FROM d GROUP BY decile
+"""
+
+CONTACT_LIST_SQL = """
+, t AS (SELECT customer_id, score FROM scores ORDER BY score DESC, customer_id LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, customer_id) AS INTEGER) AS rank, t.customer_id, score, segment,
+       recency_days, frequency, monetary, clv_estimate
+FROM t LEFT JOIN customer_dataset USING (customer_id) ORDER BY rank
+"""

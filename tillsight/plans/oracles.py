@@ -37,6 +37,15 @@ CHURN_STANDIN_SQL = ("SELECT customer_id, recency_days / (recency_days + 90.0) A
                      "FROM (" + features.CHURN_DATASET_SQL + ") cd")
 
 
+PURCHASE_STANDIN_SQL = ("SELECT customer_id, 1.0 / (1.0 + recency_ratio) AS score FROM ("
+                        + features.PROPENSITY_DATASET_SQL + ") pd")
+
+
+def _with_customers_and_scores(sql: str) -> str:
+    return ("WITH customer_dataset AS (" + CUSTOMER_DATASET_SQL + "), scores AS (" + PURCHASE_STANDIN_SQL + ")"
+            + sql)
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "validate_upload": invoices.VALIDATE_UPLOAD_SQL,
@@ -80,6 +89,12 @@ def reference_sql() -> dict[str, str]:
         "retention_matrix": cohort.RETENTION_MATRIX_SQL,
         "operating_points": compose("scored", CHURN_STANDIN_SQL, evaluation.OPERATING_POINTS_SQL),
         "classification_report": compose("scored", CHURN_STANDIN_SQL, evaluation.CLASSIFICATION_REPORT_SQL),
+        "cohens_d": compose("customer_dataset", CUSTOMER_DATASET_SQL, stats.COHENS_D_SQL),
+        "overview_kpis": ("WITH l AS (" + invoices.CLEANED_LINES_SQL + "), clv AS (" + clv.BASELINE_CLV_SQL + ")"
+                          + targeting.OVERVIEW_KPIS_SQL),
+        "segment_value": _with_customers_and_scores(targeting.SEGMENT_VALUE_SQL),
+        "score_deciles": _with_customers_and_scores(targeting.SCORE_DECILES_SQL),
+        "contact_list": _with_customers_and_scores(targeting.CONTACT_LIST_SQL),
         "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
         "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
         "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
