@@ -29,7 +29,8 @@ REPORTS = {
     "baskets": baskets.baskets, "retention_matrix": sales.retention_matrix,
     "operating_points": customers.operating_points, "classification_report": customers.classification_report,
     "cohens_d": customers.cohens_d, "overview_kpis": sales.overview_kpis, "segment_value": customers.segment_value,
-    "score_deciles": customers.score_deciles, "contact_list": customers.contact_list, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "score_deciles": customers.score_deciles, "contact_list": customers.contact_list,
+    "risk_bands": customers.risk_bands, "review_list": customers.review_list, "campaign_plan": customers.campaign_plan, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 

@@ -238,3 +238,33 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, customer_id) AS INTEGER) AS
        recency_days, frequency, monetary, clv_estimate
 FROM t LEFT JOIN customer_dataset USING (customer_id) ORDER BY rank
 """
+
+RISK_BANDS_SQL = """
+, q AS (SELECT customer_id, 5 - ntile(4) OVER (ORDER BY recency_days, customer_id) AS r,
+               ntile(4) OVER (ORDER BY frequency, customer_id) AS f, ntile(4) OVER (ORDER BY monetary, customer_id) AS m
+        FROM cutoff_rfm),
+s AS (SELECT customer_id, CASE WHEN r >= 3 AND f >= 3 AND m >= 3 THEN 'Champions' WHEN r >= 3 AND f >= 2 THEN 'Loyal'
+                               WHEN r >= 3 THEN 'Recent / Promising' WHEN r <= 2 AND f >= 3 THEN 'At Risk (was active)'
+                               ELSE 'Hibernating' END AS segment FROM q),
+b AS (SELECT customer_id, recency_days / (recency_days + 90.0) AS probability, churned FROM churn)
+SELECT customer_id, probability,
+       CASE WHEN probability >= 0.75 THEN 'High' WHEN probability >= 0.5 THEN 'Medium' ELSE 'Low' END AS band,
+       segment, churned
+FROM b LEFT JOIN s USING (customer_id)
+"""
+
+REVIEW_LIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY probability DESC, customer_id) AS INTEGER) AS rank, customer_id, probability,
+       band, segment
+FROM banded WHERE band IN ('High', 'Medium') ORDER BY probability DESC, customer_id LIMIT 100
+"""
+
+CAMPAIGN_PLAN_SQL = """
+, t AS (SELECT unnest([0.9, 0.8, 0.7, 0.5]) AS quantile,
+             unnest(quantile_cont(score, [0.9, 0.8, 0.7, 0.5])) AS threshold FROM scores),
+j AS (SELECT s.score, d.segment, d.clv_estimate FROM scores s LEFT JOIN customer_dataset d USING (customer_id)),
+hit AS (SELECT t.quantile, t.threshold, j.* FROM t JOIN j ON j.score >= t.threshold),
+tot AS (SELECT quantile, count(*) AS targeted_customers, avg(clv_estimate) AS mean_clv FROM hit GROUP BY quantile)
+SELECT quantile, segment, threshold, count(*) AS segment_customers, targeted_customers, mean_clv
+FROM hit JOIN tot USING (quantile) GROUP BY quantile, segment, threshold, targeted_customers, mean_clv
+"""

@@ -46,6 +46,10 @@ def _with_customers_and_scores(sql: str) -> str:
             + sql)
 
 
+RISK_BANDS_SQL = ("WITH cutoff_rfm AS (" + rfm.RFM_AT_CUTOFF_SQL + "), churn AS (" + features.CHURN_DATASET_SQL + ")"
+                  + targeting.RISK_BANDS_SQL)
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "validate_upload": invoices.VALIDATE_UPLOAD_SQL,
@@ -95,6 +99,9 @@ def reference_sql() -> dict[str, str]:
         "segment_value": _with_customers_and_scores(targeting.SEGMENT_VALUE_SQL),
         "score_deciles": _with_customers_and_scores(targeting.SCORE_DECILES_SQL),
         "contact_list": _with_customers_and_scores(targeting.CONTACT_LIST_SQL),
+        "risk_bands": RISK_BANDS_SQL,
+        "review_list": compose("banded", RISK_BANDS_SQL, targeting.REVIEW_LIST_SQL),
+        "campaign_plan": _with_customers_and_scores(targeting.CAMPAIGN_PLAN_SQL),
         "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
         "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
         "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
