@@ -142,3 +142,20 @@ JOIN_COVERAGE_SQL = " UNION ALL ".join(
          "customer_id"),
         ("briefs.evidence_id -> evidence_payloads.evidence_id", "briefs", "evidence_id", "evidence_payloads",
          "evidence_id")])
+
+# Columns of the raw tables profiled by the null report, in table order.
+RAW_COLUMNS = {
+    "invoice_lines": ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id",
+                      "country", "source_file", "loaded_at"],
+    "shop_orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                    "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"],
+    "shop_order_items": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
+                         "freight_value"],
+    "shop_customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
+                       "customer_state"],
+}
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"100.0 * (count(*) - count({c})) / count(*) AS null_pct FROM {t}"
+    for t, cols in RAW_COLUMNS.items() for c in cols)

@@ -75,6 +75,7 @@ def reference_sql() -> dict[str, str]:
         "shop_top_products": quality.SHOP_TOP_PRODUCTS_SQL,
         "shop_basket_sizes": quality.SHOP_BASKET_SIZES_SQL,
         "shop_key_profile": quality.SHOP_KEY_PROFILE_SQL,
+        "null_profile": quality.NULL_PROFILE_SQL,
         "join_coverage": quality.JOIN_COVERAGE_SQL,
         "churn_dataset": features.CHURN_DATASET_SQL,
         "purchase_gaps": features.PURCHASE_GAPS_SQL,
