@@ -30,7 +30,9 @@ REPORTS = {
     "operating_points": customers.operating_points, "classification_report": customers.classification_report,
     "cohens_d": customers.cohens_d, "overview_kpis": sales.overview_kpis, "segment_value": customers.segment_value,
     "score_deciles": customers.score_deciles, "contact_list": customers.contact_list,
-    "null_profile": sales.null_profile, "risk_bands": customers.risk_bands, "review_list": customers.review_list, "campaign_plan": customers.campaign_plan, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "null_profile": sales.null_profile, "risk_bands": customers.risk_bands,
+    "rfm_features": customers.rfm_features, "segment_profiles": customers.segment_profiles,
+    "independence_check": customers.independence_check, "review_list": customers.review_list, "campaign_plan": customers.campaign_plan, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 

@@ -50,6 +50,28 @@ RISK_BANDS_SQL = ("WITH cutoff_rfm AS (" + rfm.RFM_AT_CUTOFF_SQL + "), churn AS
                   + targeting.RISK_BANDS_SQL)
 
 
+RFM_FEATURES_SQL = ("WITH s AS (" + rfm.RFM_SQL + "), l AS (SELECT customer_id, ln(1 + recency_days) AS rl, "
+                    "ln(1 + frequency) AS fl, ln(1 + monetary) AS ml FROM s), "
+                    "st AS (SELECT avg(rl) ra, stddev_pop(rl) rs, avg(fl) fa, stddev_pop(fl) fs, avg(ml) ma, "
+                    "stddev_pop(ml) ms FROM l) "
+                    "SELECT customer_id, rl AS recency_log, fl AS frequency_log, ml AS monetary_log, "
+                    "CASE WHEN rs > 0 THEN (rl - ra) / rs ELSE 0 END AS recency_z, "
+                    "CASE WHEN fs > 0 THEN (fl - fa) / fs ELSE 0 END AS frequency_z, "
+                    "CASE WHEN ms > 0 THEN (ml - ma) / ms ELSE 0 END AS monetary_z FROM l, st")
+
+SEGMENT_PROFILES_SQL = ("WITH s AS (" + rfm.RFM_SCORES_SQL + ") SELECT CAST(m_score - 1 AS INTEGER) AS cluster, "
+                        "count(*) AS customers, round_even(avg(recency_days), 2) AS recency_days, "
+                        "round_even(avg(frequency), 2) AS frequency, round_even(avg(monetary), 2) AS monetary "
+                        "FROM s GROUP BY 1")
+
+INDEPENDENCE_CHECK_SQL = ("WITH w AS (" + clv.WEEKLY_SUMMARY_SQL + "), r AS (SELECT * FROM w WHERE frequency >= 1), "
+                          "c AS (SELECT count(*) n, corr(frequency, monetary_value) pr, stddev_samp(frequency) sf, "
+                          "stddev_samp(monetary_value) sm FROM r) "
+                          "SELECT n, CASE WHEN n >= 2 AND sf > 0 AND sm > 0 THEN pr END AS pearson_r, "
+                          "coalesce(CASE WHEN n >= 2 AND sf > 0 AND sm > 0 THEN abs(pr) < 0.10 END, false) AS passed "
+                          "FROM c")
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "validate_upload": invoices.VALIDATE_UPLOAD_SQL,
@@ -100,6 +122,9 @@ def reference_sql() -> dict[str, str]:
         "segment_value": _with_customers_and_scores(targeting.SEGMENT_VALUE_SQL),
         "score_deciles": _with_customers_and_scores(targeting.SCORE_DECILES_SQL),
         "contact_list": _with_customers_and_scores(targeting.CONTACT_LIST_SQL),
+        "rfm_features": RFM_FEATURES_SQL,
+        "segment_profiles": SEGMENT_PROFILES_SQL,
+        "independence_check": INDEPENDENCE_CHECK_SQL,
         "risk_bands": RISK_BANDS_SQL,
         "review_list": compose("banded", RISK_BANDS_SQL, targeting.REVIEW_LIST_SQL),
         "campaign_plan": _with_customers_and_scores(targeting.CAMPAIGN_PLAN_SQL),
