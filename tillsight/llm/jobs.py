@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, exact_dedup, jaccard_join, packing, tokens, toxicity
+from tillsight.llm import decontamination, exact_dedup, jaccard_join, packing, quality_model, secrets, tokens, toxicity, url_filter
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -30,6 +31,22 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "sentence_start", "sentence_end", "sentence_score")
 
 
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each pattern, a digest of those, and all spans in one string."""
+    docs = table(spark, sf_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.train(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind, *_ in secrets.PATTERNS]
+    base = F.filter("secrets", lambda s: s["kind"] != secrets.TAGGED)
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the one that stays of its group of equal texts."""
     return exact_dedup.exact_groups(table(spark, sf_dir, "documents"))
@@ -50,3 +67,14 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     counts = tokens.count_tokens(table(spark, sf_dir, "documents"), tokens.tokenizer_path(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled good, and whether it is kept."""
+    trusted = table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
+    return quality_model.quality(table(spark, sf_dir, "documents"), trusted)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's url is blocked, by a rule or by its template."""
+    return url_filter.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)

@@ -55,7 +55,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """The words of consecutive rows: row r owns words first[r] to first[r + 1].
+    """The words of consecutive rows: row r owns words first[r] to first[r + 1] and bytes offsets[r] to offsets[r + 1].
 
     ``head`` hashes the first bytes of each word, so that words with a common beginning can be told.
     """
@@ -65,6 +65,7 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     hash: np.ndarray
+    offsets: np.ndarray
     head: np.ndarray | None = None
 
     @property
@@ -118,7 +119,7 @@ def split_words(column: pa.Array, lower: bool = False, breaks: np.ndarray = SPAC
     head = None
     if head_bytes:
         head = mix((total[np.minimum(end, start + head_bytes)] - total[start]) * inverse[start])
-    return Words(data, start, end, np.searchsorted(start, at), value, head)
+    return Words(data, start, end, np.searchsorted(start, at), value, at, head)
 
 
 def window_hashes(value: np.ndarray, size: int) -> np.ndarray:
