@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, exact_dedup, jaccard_join, packing, quality_model, secrets, tokens, toxicity, url_filter
+from tillsight.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    packing,
+    quality_model,
+    secrets,
+    substring_dedup,
+    tokens,
+    toxicity,
+    url_filter,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -78,3 +89,9 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's url is blocked, by a rule or by its template."""
     return url_filter.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document lie in repeated passages of 35 words or more, and a digest of the rest."""
+    kept = substring_dedup.remove_repeats(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
