@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.texts import whole_text
 from tillsight.llm.words import PUNCTUATION, slices, split_words, text_bytes
+from tillsight.session import cut_lineage
 
 WEIGHTS = 1 << 18
 HEAD_BYTES = 4
@@ -43,43 +44,50 @@ def noisy_or(logits: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(rows, np.logaddexp(0, logits), n)
 
 
-def telling(features: np.ndarray, row: np.ndarray, label: np.ndarray, sentence: np.ndarray,
-            least: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of at least ``least`` toxic documents and twice their usual share; their uses and sentences."""
-    width = features.shape[1]
-    pair = np.unique(features.astype(np.int64).ravel() * len(label) + np.repeat(row, width))
-    feature, bad = pair // len(label), label[pair % len(label)] == 1
-    toxic, every = np.bincount(feature[bad], minlength=WEIGHTS), np.bincount(feature, minlength=WEIGHTS)
-    known = np.flatnonzero((toxic >= least) & (toxic > 2 * label.mean() * every))
-    place = np.full(WEIGHTS, -1)
-    place[known] = np.arange(len(known))
-    used = place[features].ravel()
-    return known, used[used >= 0], np.repeat(sentence, width)[used >= 0]
-
-
-def fit(features: np.ndarray, sentence: np.ndarray, rows: np.ndarray, label: np.ndarray, steps: int = 60,
-        rate: float = 0.3, penalty: float = 2e-4) -> np.ndarray:
+def fit(features: np.ndarray, sentence: np.ndarray, rows: np.ndarray, label: np.ndarray, n_features: int,
+        steps: int = 60, rate: float = 0.3, penalty: float = 2e-4) -> np.ndarray:
     """Weights by Adam on the mean log loss; the last weight is the bias of a sentence.
 
-    Only features take part that are more frequent in toxic documents than in others: a sentence is
-    clean unless something speaks against it.
+    ``features`` and ``sentence`` have a value per use of a feature, ``rows`` one per sentence and ``label`` one per document.
     """
-    known, features, sentence = telling(features, rows[sentence], label, sentence)
-    weights = np.zeros(len(known) + 1)
+    weights = np.zeros(n_features + 1)
     weights[-1] = -5
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         logits = np.bincount(sentence, weights[features], len(rows)) + weights[-1]
         clean = noisy_or(logits, rows, len(label))
         pull = np.where(label == 1, 1 / np.expm1(np.clip(clean, 1e-6, 500)), -1.0)[rows] / (1 + np.exp(-np.clip(logits, -50, 50)))
-        slope = -np.append(np.bincount(features, pull[sentence], len(known)), pull.sum()) / len(label)
+        slope = -np.append(np.bincount(features, pull[sentence], n_features), pull.sum()) / len(label)
         slope[:-1] += penalty * np.tanh(weights[:-1] * 20)
         first += 0.1 * (slope - first)
         second += 0.01 * (slope ** 2 - second)
         weights -= rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)
-    out = np.zeros(WEIGHTS + 1, np.float32)
-    out[known], out[-1] = weights[:-1], weights[-1]
-    return out
+    return weights
+
+
+def telling(texts: DataFrame, least: int = 3) -> np.ndarray:
+    """Features of at least ``least`` toxic documents and twice their usual share.
+
+    A sentence is clean unless something speaks against it, so no others take part.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch.column(1)):
+                part = batch.slice(start, stop - start)
+                features, sentence, rows, _ = sentences(part.column(1))
+                label = part.column(2).to_numpy(zero_copy_only=False)
+                pair = np.unique(features.astype(np.int64) * len(label) + rows[sentence][:, None])
+                feature, toxic = np.unique(pair // len(label), return_inverse=True)
+                toxic = np.bincount(toxic, label[pair % len(label)], len(feature)).astype(np.int64)
+                every = np.diff(np.searchsorted(pair // len(label), np.append(feature, WEIGHTS)))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (feature, toxic, every))], ["feature", "toxic", "uses"])
+
+    share = texts.agg(F.avg("label")).first()[0] or 0.0
+    counts = texts.select("id", "text", "label").mapInArrow(count, "feature long, toxic long, uses long")
+    sums = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
+    found = sums.where((F.col("toxic") >= least) & (F.col("toxic") > 2 * share * F.col("uses"))).select("feature")
+    return np.sort(np.array([r[0] for r in found.collect()], np.int64))
 
 
 def train(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS, id_col: str = "doc_id",
@@ -91,27 +99,33 @@ def train(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     known = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(fit_documents)
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).join(F.broadcast(known), "id")
+    texts = cut_lineage(texts)
+    chosen = telling(texts)
+    place = np.full(WEIGHTS, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch.column(1)):
                 part = batch.slice(start, stop - start)
                 features, sentence, rows, _ = sentences(part.column(1))
+                used = place[features].ravel()
+                of = np.repeat(sentence, features.shape[1])[used >= 0]
                 yield pa.RecordBatch.from_arrays([pa.array([x.astype("<i4").tobytes()]) for x in (
-                    features, sentence, rows, part.column(2).to_numpy(zero_copy_only=False))], ["a", "b", "c", "d"])
+                    used[used >= 0], of, rows, part.column(2).to_numpy(zero_copy_only=False))], ["a", "b", "c", "d"])
 
-    parts = texts.select("id", "text", "label").mapInArrow(encode, "a binary, b binary, c binary, d binary").collect()
-    columns: list[list[np.ndarray]] = [[], [], [], []]
+    columns: list[list[np.ndarray]] = [[np.zeros(0, np.int32)] for _ in range(4)]
     n_sentences = n_rows = 0
-    for part in parts:
-        features, sentence, rows, label = (np.frombuffer(bytes(x), "<i4") for x in part)
-        features = features.reshape(-1, 2)
-        for column, value in zip(columns, (features, sentence + n_sentences, rows + n_rows, label), strict=True):
+    for part in texts.select("id", "text", "label").mapInArrow(encode, "a binary, b binary, c binary, d binary").collect():
+        used, sentence, rows, label = (np.frombuffer(bytes(x), "<i4") for x in part)
+        for column, value in zip(columns, (used, sentence + n_sentences, rows + n_rows, label), strict=True):
             column.append(value)
         n_sentences, n_rows = n_sentences + len(rows), n_rows + len(label)
-    if not n_sentences:
-        return np.append(np.zeros(WEIGHTS, np.float32), np.float32(-5))
-    return fit(*(np.concatenate(c) for c in columns))
+    out = np.zeros(WEIGHTS + 1, np.float32)
+    out[-1] = -5
+    if n_sentences:
+        out[np.append(chosen, WEIGHTS)] = fit(*(np.concatenate(c) for c in columns), len(chosen))
+    return out
 
 
 def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3, id_col: str = "doc_id",
