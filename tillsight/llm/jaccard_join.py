@@ -25,6 +25,8 @@ from tillsight.session import cut_lineage
 SHINGLE_WORDS = 5
 SKETCH_BITS = 1024
 NEIGHBOURS = 8
+OFTEN = 4
+COMMON = 200_000
 
 
 def shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -53,13 +55,16 @@ def segments(size: np.ndarray) -> np.ndarray:
     return 1 << np.where(power < 6, power + 3, power)
 
 
-def parities(value: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def parities(value: np.ndarray, begin: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Parities that suffice to meet every similar document, and where each row's begin.
 
     A row takes part in the band of its own size and in that of its smallest possible partner. Of its
-    segments, the fullest come first, being the least likely to agree by chance.
+    segments, those with the most shingles that aren't ``common`` (sorted hashes) come first, then the fullest, being
+    the least likely to agree by chance. All documents use this same order, so similar ones still meet.
     """
     size = np.diff(begin)
+    at = np.searchsorted(common, value)
+    own_words = np.append(common, np.uint64(0))[at] != value
     row = np.repeat(np.arange(len(size)), size)
     own, smaller = segments(size), segments(-(-size * 4 // 5))
     found, rows = [], []
@@ -67,12 +72,12 @@ def parities(value: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarr
         chosen = part[row]
         if not chosen.any():
             continue
-        r, v = row[chosen], value[chosen]
+        r, v, rare = row[chosen], value[chosen], own_words[chosen]
         segment = ((v >> np.uint64(32)) * band[r].astype(np.uint64)) >> np.uint64(32)
         edge = np.flatnonzero(np.r_[True, (r[1:] != r[:-1]) | (segment[1:] != segment[:-1])])
         parity = mix(np.bitwise_xor.reduceat(v, edge) + band[r[edge]].astype(np.uint64))
-        full, owner = np.diff(np.r_[edge, len(v)]), r[edge]
-        order = np.lexsort((parity, -full, owner))
+        full, rare, owner = np.diff(np.r_[edge, len(v)]), np.add.reduceat(rare.astype(np.int64), edge), r[edge]
+        order = np.lexsort((parity, -full, -rare, owner))
         parity, owner = parity[order], owner[order]
         rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
         keep = rank <= size[owner] // 4
@@ -128,8 +133,27 @@ def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parity, doc = parity[-NEIGHBOURS:], doc[-NEIGHBOURS:]
 
 
+def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
+    """Sorted hashes of at most COMMON shingles that many documents have, from counts over all of them.
+
+    They only set the order of segments, so which ones they are changes the work but not the result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch.column(0)):
+                value, n = np.unique(shingles(batch.column(0).slice(start, stop - start))[0], return_counts=True)
+                often = n >= OFTEN
+                yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+    counts = docs.select(whole_text(text_col).alias("text")).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
+
+
 def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: its id, the size of its set, its parities and its fixed sketch."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text_col))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +163,7 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 flips = pa.array(sketches(value, begin))
                 each = pa.array(np.arange(len(begin), dtype=np.int32) * (SKETCH_BITS // 64))
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(np.diff(begin)), lists(*parities(value, begin)),
+                    part.column(0), pa.array(np.diff(begin)), lists(*parities(value, begin, common.value)),
                     pa.ListArray.from_arrays(each, flips)], ["doc", "size", "parities", "sketch"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), whole_text(text_col).alias("text"))
@@ -231,11 +255,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).union(large.select("doc")).distinct()
     sets = cut_lineage(shingle_sets(docs, wanted, id_col, text_col))
 
-    # Most groups of copies become one component by one partner each; only pairs across components are left.
-    first = cut_lineage(linked(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent))
-    components = cut_lineage(connected_components(first))
-    rest = possible(unmet(large, components), sketch, percent).union(crossing(pairs, components)).distinct()
-    links = first.union(linked(rest, sets, percent))
+    # Each document tries one partner at a time, in another component, until fewer pairs across components are left than documents.
+    links, tried, n_sets = None, None, sets.count()
+    components = sets.select(F.col("doc").alias("node"), F.col("doc").alias("component")).limit(0)
+    while True:
+        across = cut_lineage(crossing(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), components))
+        one = across.groupBy("b").agg(F.min_by("a", F.xxhash64("a", "b")).alias("a")).select("a", "b")
+        chosen = cut_lineage(one) if across.count() > n_sets else across
+        new = linked(chosen, sets, percent)
+        links = cut_lineage(new if links is None else links.union(new))
+        components = cut_lineage(connected_components(links))
+        if chosen is across:
+            break
+        tried = chosen if tried is None else tried.union(chosen)
+    rest = possible(unmet(large, components), sketch, percent)
+    links = links.union(linked(rest, sets, percent))
     final = connected_components(links).withColumnRenamed("node", "doc")
     return rows.select("doc", "size").join(final, "doc", "left").select(
         F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
