@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
 from tillsight.llm.texts import whole_text
-from tillsight.llm.words import mix, powers, slices, split_words
+from tillsight.llm.words import mix, run_hashes, slices, split_words
 from tillsight.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -38,10 +38,7 @@ def shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     row = np.repeat(np.arange(len(column)), each)
     start = words.first[row] + np.arange(len(row)) - begin[row]
     length = np.minimum(counts, size)[row]
-    power, inverse = powers(len(words.hash) + 1)
-    total = np.zeros(len(words.hash) + 1, np.uint64)
-    np.cumsum(words.hash * power[:len(words.hash)], dtype=np.uint64, out=total[1:])
-    value = mix((total[start + length] - total[start]) * inverse[start] + length.astype(np.uint64))
+    value = run_hashes(words.hash, start, start + length)
     order = np.lexsort((value, row))
     value, row = value[order], row[order]
     new = np.ones(len(value), bool)

@@ -8,21 +8,23 @@ backward search which stretches occur elsewhere.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.fm_index import repeated_runs
 from tillsight.llm.texts import broadcast_if_small, whole_text
-from tillsight.llm.words import Words, slices, split_words, window_hashes
+from tillsight.llm.words import Words, run_hashes, slices, split_words, window_hashes
 from tillsight.session import cut_lineage
 
 ANCHOR_WORDS = 8
 SHARD_WORDS = 1_000_000
+WORD_BYTES = 6
+MOST_BROADCAST = 10_000_000
 
 
 def anchored(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,43 +49,47 @@ def anchored(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def anchors(texts: DataFrame, size: int) -> DataFrame:
-    """Every segment of every text: ``doc``, ``sum``, ``anchor``, ``first`` (a word's place in the text) and ``n``."""
+    """Every segment of every text: ``doc``, ``sum``, ``anchor`` and ``first`` (a word's place in the text)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch.column(2)):
                 part = batch.slice(start, stop - start)
                 words = split_words(part.column(2))
-                anchor, at, n = anchored(words, size)
+                anchor, at, _ = anchored(words, size)
                 row = words.rows()[at]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(anchor.view(np.int64)),
-                    pa.array(at - words.first[row], pa.int32()), pa.array(n, pa.int32())], ["doc", "sum", "anchor", "first", "n"])
+                    pa.array(at - words.first[row], pa.int32())], ["doc", "sum", "anchor", "first"])
 
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.select("doc", "sum", "text").mapInArrow(find, f"doc {kind}, sum long, anchor long, first int, n int")
+    return texts.select("doc", "sum", "text").mapInArrow(find, f"doc {kind}, sum long, anchor long, first int")
+
 
+def segments(texts: DataFrame, size: int, with_words: bool) -> DataFrame:
+    """The segments that begin where each text's ``wanted`` says, with a hash of all their words as ``name``.
 
-def segments(texts: DataFrame, size: int) -> DataFrame:
-    """The words of the segments that each text's ``wanted`` lists, as hashes, with a hash of them all."""
+    ``run`` has the first WORD_BYTES bytes of each word's hash, or is null unless ``with_words``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch.column(2)):
                 part = batch.slice(start, stop - start)
-                words = split_words(part.column(2))
-                out: list[list] = [[], [], [], [], [], []]
-                for r, wanted in enumerate(part.column(3).to_pylist()):
-                    doc, key = part.column(0)[r], part.column(1)[r]
-                    for w in wanted:
-                        a = int(words.first[r]) + w["first"]
-                        run = words.hash[a:a + w["n"] + size - 1].tobytes()
-                        name = int.from_bytes(hashlib.blake2b(run, digest_size=8).digest(), "little", signed=True)
-                        for column, value in zip(out, (doc, key, w["anchor"], name, w["first"], run), strict=True):
-                            column.append(value)
-                kinds = (part.schema.field(0).type, pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([getattr(x, "as_py", lambda x=x: x)() for x in c], k) for c, k in zip(out, kinds, strict=True)],
-                                                 ["doc", "sum", "anchor", "name", "first", "run"])
+                words, wanted = split_words(part.column(2)), part.column(3)
+                anchor, at, n = anchored(words, size)
+                row = words.rows()[at]
+                asked = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy(zero_copy_only=False))
+                keep = np.isin((row << 32) + at - words.first[row], (asked << 32) + wanted.flatten().to_numpy())
+                anchor, at, row, end = anchor[keep], at[keep], row[keep], (at + n + size - 1)[keep]
+                runs = pa.nulls(len(at), pa.binary())
+                if with_words:
+                    raw = words.hash.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
+                    runs = pa.array([raw[WORD_BYTES * i:WORD_BYTES * j] for i, j in zip(at.tolist(), end.tolist(), strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(anchor.view(np.int64)),
+                    pa.array(run_hashes(words.hash, at, end).view(np.int64)), pa.array(at - words.first[row], pa.int32()), runs],
+                    ["doc", "sum", "anchor", "name", "first", "run"])
 
     kind = texts.schema["doc"].dataType.simpleString()
     return texts.select("doc", "sum", "text", "wanted").mapInArrow(
@@ -98,13 +104,15 @@ def shard_repeats(size: int):
         if not parts:
             return
         anchor, name, uses = (np.concatenate([b.column(k).to_numpy() for b in parts]) for k in range(3))
-        runs = [np.frombuffer(x.as_buffer(), np.uint64) for b in parts for x in b.column(3)]
-        length = np.array([len(r) for r in runs])
+        length = np.concatenate([pc.binary_length(b.column(3)).to_numpy() for b in parts]).astype(np.int64) // WORD_BYTES
+        raw = np.frombuffer(b"".join(x for b in parts for x in b.column(3).to_pylist()), np.uint8).reshape(-1, WORD_BYTES)
+        hashes = np.zeros((len(raw), 8), np.uint8)
+        hashes[:, :WORD_BYTES] = raw
         begin = np.cumsum(length + 1) - length - 1
-        text = np.zeros(int(length.sum()) + len(runs), np.int64)
+        text = np.zeros(len(raw) + len(length), np.int64)
         within = np.ones(len(text), bool)
         within[begin + length] = False
-        text[within] = np.unique(np.concatenate(runs), return_inverse=True)[1] + 1
+        text[within] = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)[1] + 1
         # A segment that occurs twice repeats as a whole; the others are searched for.
         once = np.flatnonzero(uses == 1)
         which, left, right = repeated_runs(text, begin[once], (begin + length)[once], size)
@@ -118,22 +126,29 @@ def shard_repeats(size: int):
     return search
 
 
+def with_list(texts: DataFrame, lists: DataFrame, name: str) -> DataFrame:
+    """Add each text's list of integers, or null; the lists are broadcast if counting shows that they are small."""
+    total = lists.agg(F.sum(F.size(name) + 8)).first()[0] or 0
+    side = lists.select(F.col("doc").alias("own_doc"), F.col("sum").alias("own_sum"), name)
+    same = F.col("doc").eqNullSafe(F.col("own_doc")) & (F.col("sum") == F.col("own_sum"))
+    return texts.join(F.broadcast(side) if total <= MOST_BROADCAST else side, same, "left").select("doc", "sum", "text", name)
+
+
 def repeated_passages(texts: DataFrame, size: int, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Per text with any, its repeated stretches: from ``doc``, ``sum``, ``text`` to ``doc``, ``sum``, ``spans`` (places of words)."""
     every = cut_lineage(anchors(texts, size))
     shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = every.join(broadcast_if_small(shared), "anchor", "left_semi").groupBy("doc", "sum").agg(
-        F.array_distinct(F.collect_list(F.struct("anchor", "first", "n"))).alias("wanted"))
-    wanted = cut_lineage(wanted.toDF("own_doc", "own_sum", "wanted"))
-    same = F.col("doc").eqNullSafe(F.col("own_doc")) & (F.col("sum") == F.col("own_sum"))
-    found = cut_lineage(segments(texts.join(broadcast_if_small(wanted, 100_000), same), size))
+    wanted = cut_lineage(every.join(broadcast_if_small(shared), "anchor", "left_semi").groupBy("doc", "sum").agg(
+        F.collect_set("first").alias("wanted")))
+    asked = with_list(texts, wanted, "wanted").where("wanted is not null")
+    found = cut_lineage(segments(asked, size, with_words=False).drop("run"))
     # Equal segments are one row from here on, so a passage with many copies is no larger than one with two.
-    different = found.groupBy("anchor", "name").agg(F.count("*").alias("uses"), F.first("run").alias("run"))
-    total = found.agg(F.sum(F.length("run"))).first()[0] or 0
-    shards = different.select("anchor", "name", "uses", "run").repartition(total // 8 // shard_words + 1, "anchor")
+    different = segments(asked, size, with_words=True).groupBy("anchor", "name").agg(F.count("*").alias("uses"), F.first("run").alias("run"))
+    shards = different.select("anchor", "name", "uses", "run").repartition(found.count() * size // shard_words + 1, "anchor")
     repeats = cut_lineage(shards.mapInArrow(shard_repeats(size), "anchor long, name long, left int, right int"))
     placed = found.select("doc", "sum", "anchor", "name", "first").join(broadcast_if_small(repeats), ["anchor", "name"])
-    span = F.struct((F.col("first") + F.col("left")).alias("a"), (F.col("first") + F.col("right")).alias("b"))
+    # Both ends of a span in one integer.
+    span = F.shiftleft((F.col("first") + F.col("left")).cast("long"), 32) + F.col("first") + F.col("right")
     return placed.groupBy("doc", "sum").agg(F.collect_set(span).alias("spans"))
 
 
@@ -147,7 +162,7 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
     """
     text = whole_text(text_col)
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("sum"), text.alias("text"))
-    spans = cut_lineage(repeated_passages(texts, size).toDF("own_doc", "own_sum", "spans"))
+    spans = cut_lineage(repeated_passages(texts, size))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,10 +170,11 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
                 part = batch.slice(start, stop - start)
                 words = split_words(part.column(1))
                 edge = np.zeros(len(words.start) + 1, np.int64)
-                for r, found in enumerate(part.column(2).to_pylist()):
-                    for s in found or ():
-                        edge[words.first[r] + s["a"]] += 1
-                        edge[words.first[r] + s["b"]] -= 1
+                found = part.column(2)
+                length = pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False)
+                span, begin = found.flatten().to_numpy(), np.repeat(words.first[:-1], length)
+                np.add.at(edge, begin + (span >> 32), 1)
+                np.add.at(edge, begin + (span & 0xFFFFFFFF), -1)
                 keep = np.cumsum(edge)[:-1] == 0
                 raw, kept = words.data.tobytes(), []
                 for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
@@ -169,6 +185,5 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
                     part.column(0), pa.array(words.counts, pa.int64()), pa.array(removed[words.first[1:]] - removed[words.first[:-1]], pa.int64()),
                     pa.array(kept)], [id_col, "n_words", "n_removed", "kept_text"])
 
-    same = F.col("doc").eqNullSafe(F.col("own_doc")) & (F.col("sum") == F.col("own_sum"))
-    joined = texts.join(broadcast_if_small(spans, 100_000), same, "left").select("doc", "text", "spans")
+    joined = with_list(texts, spans, "spans").select("doc", "text", "spans")
     return joined.mapInArrow(drop, f"`{id_col}` {texts.schema['doc'].dataType.simpleString()}, n_words long, n_removed long, kept_text string")

@@ -122,12 +122,15 @@ def split_words(column: pa.Array, lower: bool = False, breaks: np.ndarray = SPAC
     return Words(data, start, end, np.searchsorted(start, at), value, at, head)
 
 
-def window_hashes(value: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive values, row borders ignored."""
-    n = len(value) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
+def run_hashes(value: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run of consecutive values."""
     power, inverse = powers(len(value) + 1)
     total = np.zeros(len(value) + 1, np.uint64)
     np.cumsum(value * power[:len(value)], dtype=np.uint64, out=total[1:])
-    return mix((total[size:] - total[:n]) * inverse[:n])
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
+def window_hashes(value: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` consecutive values, row borders ignored."""
+    start = np.arange(max(len(value) - size + 1, 0))
+    return run_hashes(value, start, start + size)
