@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
-from tillsight.llm.texts import whole_text
+from tillsight.llm.texts import broadcast_if_small, whole_text
 from tillsight.llm.words import mix, run_hashes, slices, split_words
 from tillsight.session import cut_lineage
 
@@ -100,9 +100,10 @@ def lists(value: np.ndarray, begin: np.ndarray) -> pa.Array:
 
 
 def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents that share a parity, from rows sorted by parity.
+    """Pairs of documents that share a parity, from rows sorted by parity, and the parities with too many documents.
 
-    Each document meets the ``NEIGHBOURS`` before it and the first of its group.
+    Each document meets the ``NEIGHBOURS`` before it and the first of its group. In larger groups some pairs don't
+    meet, so their ``parity`` follows, in rows without a pair.
     """
     parity, doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
     first_parity, first_doc = None, None
@@ -126,8 +127,11 @@ def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_parity, first_doc = parity[-1], head[-1]
         a, b = np.concatenate(left), np.concatenate(right)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)[a != b], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-        parity, doc = parity[-NEIGHBOURS:], doc[-NEIGHBOURS:]
+        large = np.unique(parity[NEIGHBOURS + 1:][parity[NEIGHBOURS + 1:] == parity[:-NEIGHBOURS - 1]])
+        none = [pa.nulls(len(x), pa.int64()) for x in (pairs, large)]
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none[0]], ["a", "b", "parity"])
+        yield pa.RecordBatch.from_arrays([none[1], none[1], pa.array(large)], ["a", "b", "parity"])
+        parity, doc = parity[-NEIGHBOURS - 1:], doc[-NEIGHBOURS - 1:]
 
 
 def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -177,7 +181,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str)
                 yield pa.RecordBatch.from_arrays([part.column(0), lists(*shingles(part.column(1)))], ["doc", "members"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), whole_text(text_col).alias("text"))
-    return texts.join(wanted, "doc", "left_semi").mapInArrow(collect, "doc long, members array<long>").dropDuplicates(["doc"])
+    return texts.join(broadcast_if_small(wanted), "doc", "left_semi").mapInArrow(collect, "doc long, members array<long>").dropDuplicates(["doc"])
 
 
 def with_both(pairs: DataFrame, side: DataFrame, *columns: str) -> DataFrame:
@@ -243,12 +247,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     own = rows.where("doc is not null and size > 0").dropDuplicates(["doc"])
     members = own.select(F.explode("parities").alias("parity"), "doc")
     ordered = members.repartition("parity").sortWithinPartitions("parity", F.xxhash64("parity", "doc"), "doc")
-    pairs = ordered.mapInArrow(meeting, "a long, b long").distinct()
+    met = cut_lineage(ordered.mapInArrow(meeting, "a long, b long, parity long").distinct())
     sketch = own.select("doc", "size", "sketch")
-    pairs = cut_lineage(possible(pairs, sketch, percent))
-
-    large = members.groupBy("parity").count().where(F.col("count") > NEIGHBOURS + 1).select("parity")
-    large = cut_lineage(members.join(large, "parity"))
+    pairs = cut_lineage(possible(met.where("a is not null").select("a", "b"), sketch, percent))
+    large = cut_lineage(members.join(broadcast_if_small(met.where("parity is not null").select("parity")), "parity"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).union(large.select("doc")).distinct()
     sets = cut_lineage(shingle_sets(docs, wanted, id_col, text_col))
 
