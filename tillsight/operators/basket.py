@@ -205,9 +205,9 @@ def recommendations(rules: DataFrame, typed: DataFrame, descriptions: DataFrame)
         typed.select("antecedents", "consequents", "rule_type"), ["antecedents", "consequents"])
     j = j.select(F.element_at("antecedents", 1).alias("stock_code"),
                  F.element_at("consequents", 1).alias("recommended_stock_code"), "rule_type", "support",
-                 "confidence", "lift")
+                 "confidence", "lift", "consequents")
     # Rules are few per antecedent code, so the per-key window stays small.
-    w = Window.partitionBy("stock_code", "rule_type").orderBy(F.col("lift").desc(), F.col("recommended_stock_code").asc())
+    w = Window.partitionBy("stock_code", "rule_type").orderBy(F.col("lift").desc(), F.col("recommended_stock_code").asc(), "consequents")
     best = j.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1)
     d = descriptions.select("stock_code", "description")
     out = best.join(d, "stock_code", "left").join(
@@ -265,11 +265,11 @@ def threshold_sensitivity(basket_df: DataFrame, supports: Sequence[float] = SENS
         for ci, conf in enumerate(conf_grid):
             li = lift_grid.index(default[2]) if default[2] in lift_grid else None
             n_rules = count(si, lambda tc, tl, c_ok, l_ok: tc > ci and (tl > li if li is not None else l_ok))
-            rows.append(("support_x_confidence", sup, conf, default[2], n_rules, n_rules - default_n))
+            rows.append(("A", sup, conf, default[2], n_rules, n_rules - default_n))
         for li, lift in enumerate(lift_grid):
             ci = conf_grid.index(default[1]) if default[1] in conf_grid else None
             n_rules = count(si, lambda tc, tl, c_ok, l_ok: tl > li and (tc > ci if ci is not None else c_ok))
-            rows.append(("support_x_lift", sup, default[1], lift, n_rules, n_rules - default_n))
+            rows.append(("B", sup, default[1], lift, n_rules, n_rules - default_n))
     return spark.createDataFrame(rows, "grid string, min_support double, min_confidence double, min_lift double, "
                                        "n_rules bigint, change_from_default bigint") \
         .orderBy("grid", "min_support", "min_confidence", "min_lift")

@@ -317,12 +317,11 @@ def clv_holdout(cl: DataFrame, months: int = 6, penalizer: float = 0.001) -> Dat
     """Fit BG/NBD before the last ``months`` and compare with actual holdout active weeks."""
     split = cl.agg(F.add_months(F.max("invoice_date"), -months).cast("timestamp_ntz").alias("split"),
                    F.max("invoice_date").alias("max_t"))
-    split = cut_lineage(split)
-    calib = cl.join(F.broadcast(split), F.col("invoice_date") < F.col("split")).drop("split", "max_t")
-    hold = cl.join(F.broadcast(split), F.col("invoice_date") >= F.col("split")).drop("split", "max_t")
-    summary = cut_lineage(weekly_summary(calib))
+    bounds = split.first()
+    at = F.lit(str(bounds["split"])).cast("timestamp_ntz")
+    calib, hold = cl.filter(F.col("invoice_date") < at), cl.filter(F.col("invoice_date") >= at)
+    summary = cut_lineage(weekly_summary(calib, cl.sparkSession.range(1).select(at.alias("end"))))
     params = fit_bgnbd(summary, penalizer)
-    bounds = split.collect()[0]
     horizon = (bounds["max_t"] - bounds["split"]).total_seconds() / (7 * 86400.0)
     pred = bgnbd_predictions(summary, params.r, params.alpha, params.a, params.b, 1.0, 1.0, 1.0, horizon)
     actual = (hold.withColumn("week", F.date_trunc("week", F.col("invoice_date")))

@@ -25,7 +25,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return long.select(
         F.lit(table_name).alias("table_name"), "column_name",
         F.col("__rows").cast("bigint").alias("rows"), F.col("nulls").cast("bigint"),
-        (100.0 * F.col("nulls") / F.col("__rows")).alias("null_pct"))
+        F.try_divide(100.0 * F.col("nulls"), "__rows").alias("null_pct"))
 
 
 def key_profile(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -87,7 +87,7 @@ def basket_sizes(lines: DataFrame) -> DataFrame:
     return moments.crossJoin(wide).select(
         F.col("orders").cast("bigint"), "mean", "std", "min", "p25", "median", "p75", "max",
         F.col("multi_product_orders").cast("bigint"),
-        (100.0 * F.col("multi_product_orders") / F.col("orders")).alias("multi_product_pct"))
+        F.try_divide(100.0 * F.col("multi_product_orders"), "orders").alias("multi_product_pct"))
 
 
 def top_order_products(lines: DataFrame, n: int = 10) -> DataFrame:

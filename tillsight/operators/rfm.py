@@ -145,7 +145,7 @@ def rfm_at_cutoff(cl: DataFrame, days: int = 90, cutoff: DataFrame | None = None
     Monetary stays unrounded; the cutoff date is attached as 'YYYY-MM-DD'.
     """
     cut = cutoff if cutoff is not None else cutoff_before_end(cl, days, midnight=True)
-    before = cl.join(F.broadcast(cut), F.col("invoice_date") <= F.col("cutoff"), "inner").drop("cutoff")
+    before = cl.filter(F.col("invoice_date") <= F.lit(str(cut.first()["cutoff"])).cast("timestamp_ntz"))
     out = rfm_as_of(before, cut, round_money=False)
     return out.crossJoin(F.broadcast(cut.select(F.date_format("cutoff", "yyyy-MM-dd").alias("feature_cutoff_date"))))
 

@@ -23,7 +23,7 @@ from tillsight.operators import segmentation as seg_ops
 from tillsight.operators import stats as stat_ops
 from tillsight.operators import targeting as tgt_ops
 from tillsight.plans import common as C
-from tillsight.plans.store import location, path_exists, publish, published, read_published
+from tillsight.plans.store import location, publish, publish_model, published, read_published
 
 log = logging.getLogger(__name__)
 
@@ -243,8 +243,8 @@ def _churn_job(spark, data_dir):
     ds = C.churn_table(spark, data_dir)
     models = model_ops.train_churn_models(ds, CHURN_TREES)
     scores = publish(spark, data_dir, "churn_scores", model_ops.churn_scores(ds, models))
-    models.tree.write().overwrite().save(location(spark, data_dir, "churn_tree_model"))
-    test = scores.filter(F.col("is_test") == 1)
+    publish_model(spark, data_dir, "churn_tree_model", models.tree)
+    test = scores.filter(F.col("is_test_set") == 1)
     metrics = []
     for name, col in (("boosted_trees", "predicted_churn_probability"),
                       ("logistic", "baseline_logistic_churn_probability")):
@@ -268,9 +268,9 @@ def churn_model_scores(spark, data_dir):
 
 
 def feature_importance(spark, data_dir):
-    path = location(spark, data_dir, "churn_tree_model")
-    if not path_exists(spark, f"{path}/metadata"):
+    if location(spark, data_dir, "churn_tree_model") is None:
         _churn_job(spark, data_dir)
+    path = location(spark, data_dir, "churn_tree_model")
     return model_ops.feature_importance(PipelineModel.load(path), model_ops.CHURN_FEATURES)
 
 
@@ -278,7 +278,7 @@ def _propensity_job(spark, data_dir):
     ds = C.propensity_table(spark, data_dir)
     pm = model_ops.train_propensity(ds, TUNING_FOLDS, TUNING_DRAWS, trees=TUNING_TREES)
     publish(spark, data_dir, "propensity_tuning", pm.tuning)
-    pm.tree.write().overwrite().save(location(spark, data_dir, "propensity_tree_model"))
+    publish_model(spark, data_dir, "propensity_tree_model", pm.tree)
     full = publish(spark, data_dir, "propensity_scores_full", pm.scored)
     test = full.filter(F.col("is_test") == 1).select(F.col("propensity_score").alias("score"),
                                                      F.col("will_purchase").alias("label"), "customer_id")
@@ -305,9 +305,9 @@ def propensity_tuning(spark, data_dir):
 
 
 def feature_attribution(spark, data_dir):
-    path = location(spark, data_dir, "propensity_tree_model")
-    if not path_exists(spark, f"{path}/metadata"):
+    if location(spark, data_dir, "propensity_tree_model") is None:
         _propensity_job(spark, data_dir)
+    path = location(spark, data_dir, "propensity_tree_model")
     model = PipelineModel.load(path)
     return shap_ops.feature_attribution(spark, model, C.propensity_table(spark, data_dir),
                                         model_ops.PROPENSITY_FEATURES)
@@ -398,8 +398,8 @@ def segment_churn_tests(spark, data_dir):
     segs = cutoff_segments(spark, data_dir)
     j = segs.select("customer_id", "segment", "feature_cutoff_date", "label_window_days").join(
         churn_scores(spark, data_dir).select("customer_id", "actual_churn_label", "predicted_churn_probability",
-                                             "is_test"), "customer_id")
-    held = j.filter(F.col("is_test") == 1)
+                                             "is_test_set"), "customer_id")
+    held = j.filter(F.col("is_test_set") == 1)
     scope, rows = ("heldout_test", held) if C.nonempty(held) else ("all_scored", j)
     meta = segs.select("feature_cutoff_date", "label_window_days").limit(1)
     chi = stat_ops.chi_square(rows, "segment", "actual_churn_label", "segment").select(

@@ -7,6 +7,7 @@ jobs that publish tables write them before returning.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tillsight.operators import quality as q_ops
 from tillsight.operators import rfm as rfm_ops
 from tillsight.operators import targeting as tgt_ops
 from tillsight.plans import common as C
-from tillsight.plans.store import dataset_namespace, location, path_exists, publish, published
+from tillsight.plans.store import dataset_namespace, location, publish, published
 from tillsight.session import table_path
 from tillsight.sources.invoices import check_required, validate_upload
 
@@ -250,10 +251,9 @@ def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         if name in ("transactions",) or name.startswith("_"):
             continue
         src = location(spark, data_dir, name)
-        if not path_exists(spark, f"{src}/_SUCCESS"):
+        if src is None or name.endswith("_model"):
             continue
-        dst = table_path(spark, name, f"_deploy/{ns}")
-        df = spark.read.parquet(src)
-        df.write.mode("overwrite").parquet(dst)
+        dst = table_path(spark, f"{name}/{uuid.uuid4().hex}", f"_deploy/{ns}")
+        spark.read.parquet(src).write.parquet(dst)
         rows.append((name, spark.read.parquet(dst).count(), dst))
     return spark.createDataFrame(rows, "table_name string, rows bigint, location string")

@@ -2,22 +2,26 @@
 
 Jobs communicate through Parquet tables under the session's table root, the
 way the nightly pipeline hands results from one step to the next. A table is
-keyed by a fingerprint of the input files (names, sizes, modification times)
+keyed by a fingerprint of the input tables (names, sizes, modification times)
 and the library's table version, so a changed input never reuses a stale
-result. A table counts as present only once its ``_SUCCESS`` marker exists,
-so a job that died while writing is simply run again.
+result. Each write makes a version in a folder of its own, and readers take the
+latest whose ``_SUCCESS`` marker exists: jobs that overlap or die don't harm each
+other. Old versions stay; remove them when no job reads them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.session import namespace_of, table_path
 
-TABLE_VERSION = "3"
+TABLE_VERSION = "4"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,32 +35,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-_FINGERPRINTS: dict[tuple[str, str], str] = {}
-
-
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Hash of the input folder's file names, sizes and modification times.
-
-    Computed once per application and folder: the folder is listed on the
-    first call only, which matters for inputs made of many files.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _FINGERPRINTS:
-        _FINGERPRINTS[key] = _fingerprint(spark, data_dir)
-    return _FINGERPRINTS[key]
-
-
-def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Hash of each input table's name, modification time, number of files and size, as they are now."""
     fs, hpath = _fs(spark, data_dir)
     digest = hashlib.sha1(TABLE_VERSION.encode())
     if fs.exists(hpath):
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            digest.update(e.encode())
+        for table in sorted(fs.listStatus(hpath), key=lambda t: t.getPath().getName()):
+            size = fs.getContentSummary(table.getPath())
+            digest.update(f"{table.getPath()}|{table.getModificationTime()}|{size.getFileCount()}|{size.getLength()}".encode())
     else:
         digest.update(data_dir.encode())
     return digest.hexdigest()[:12]
@@ -67,28 +53,43 @@ def dataset_namespace(spark: SparkSession, data_dir: str) -> str:
     return f"{namespace_of(data_dir)}-{input_fingerprint(spark, data_dir)}"
 
 
-def location(spark: SparkSession, data_dir: str, name: str) -> str:
-    return table_path(spark, name, dataset_namespace(spark, data_dir))
+def _new_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder that no other job writes to; later versions sort after earlier ones."""
+    folder = table_path(spark, name, dataset_namespace(spark, data_dir))
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def location(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Folder of the latest complete version of a table or model, or None."""
+    fs, folder = _fs(spark, table_path(spark, name, dataset_namespace(spark, data_dir)))
+    if not fs.exists(folder):
+        return None
+    versions = sorted((v.getPath().toString() for v in fs.listStatus(folder)), reverse=True)
+    return next((v for v in versions if path_exists(spark, f"{v}/_SUCCESS")), None)
 
 
 def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing any old one) and read it back."""
-    path = location(spark, data_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as the latest version of table ``name`` and read it back."""
+    path = _new_version(spark, data_dir, name)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def publish_model(spark: SparkSession, data_dir: str, name: str, model: PipelineModel) -> None:
+    """Save a fitted pipeline as the latest version of model ``name``."""
+    path = _new_version(spark, data_dir, name)
+    model.save(path)
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def published(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Table ``name`` for this input: read it if complete, else build and publish it."""
-    path = location(spark, data_dir, name)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return publish(spark, data_dir, name, build())
+    found = read_published(spark, data_dir, name)
+    return publish(spark, data_dir, name, build()) if found is None else found
 
 
 def read_published(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Table ``name`` for this input if it has been published, else None."""
     path = location(spark, data_dir, name)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return None
+    return None if path is None else spark.read.parquet(path)

@@ -48,6 +48,9 @@ def tables_root(spark: SparkSession) -> str:
     root = spark.conf.get(TABLES_DIR_KEY, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        own_disk = root.startswith("file:") and root.rstrip("/").endswith("/spark-warehouse")
+        if own_disk and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {TABLES_DIR_KEY} to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

@@ -49,7 +49,7 @@ def read_invoice_csv(spark: SparkSession, path: str, headers: dict[str, str] | N
     renames = {src: canon for canon, src in mapping.items() if src in raw.columns and src != canon}
     df = raw.withColumnsRenamed(renames)
     df = df.withColumns({
-        "quantity": F.col("quantity").try_cast("bigint"),
+        "quantity": F.col("quantity").try_cast("double").try_cast("bigint"),
         "price": F.col("price").try_cast("double"),
         "invoice_date": F.coalesce(
             F.try_to_timestamp(F.col("invoice_date")),
@@ -64,7 +64,7 @@ def read_invoice_csv(spark: SparkSession, path: str, headers: dict[str, str] | N
 
 def parse_customer_id(col: Column) -> Column:
     """Customer id text -> bigint: trimmed, numeric or null ('50417.0' = '50417')."""
-    return F.trim(col).try_cast("decimal(38,10)").cast("bigint")
+    return F.trim(col).try_cast("decimal(38,10)").try_cast("bigint")
 
 
 def missing_fields(df: DataFrame, required: list[str] | None = None) -> list[str]:
