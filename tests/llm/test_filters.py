@@ -62,6 +62,21 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, frame, prose):
     assert contaminated(frame([]), benchmark).count() == contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_are_found_wherever_a_fifth_of_the_words_is_replaced(spark, frame):
+    items, rows, expected = [], [], set()
+    for size in (10, 11, 12, 13, 15, 20):
+        words = [f"item{size}word{k}" for k in range(size)]
+        items.append((size, " ".join(words)))
+        for places in itertools.combinations(range(size), size // 5):
+            expected.add((len(rows), size, size - size // 5))
+            rows.append((len(rows), " ".join("other" if k in places else w for k, w in enumerate(words))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contaminated(frame(rows), benchmark)
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in found.collect()} == expected
+    # Without short items, documents have fewer seeds.
+    assert contaminated(frame(rows), benchmark.where("item_id = 20")).count() == math.comb(20, 4)
+
+
 def test_best_tags_are_those_of_all_ways():
     rng = np.random.default_rng(1)
     for _ in range(30):

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.texts import broadcast_if_small, whole_text
 
-MASKS = ("1101100111", "1110010111", "1011011011")
+# However the changed words lie, if a fifth of them at most are changed, a stretch of 12 to 20 words keeps a seed of
+# MASKS and one of 10 or 11 words keeps one of SHORT_MASKS.
+MASKS = ("11101111", "110110111", "111110011", "11001010111", "11010101011", "110100001111")
+SHORT_MASKS = ("11111", "1101011", "11001101")
+LEAST_WORDS, MASKS_FROM = 10, 12
 LETTER_BREAK = r"[^\p{L}\p{N}]+"
 
 
@@ -28,17 +32,16 @@ def seed(mask: str) -> Column:
     turned = []
     for k, on in enumerate(mask):
         if on == "1":
-            word, bits = F.get("hashes", F.col("place") + k), 6 * k + 1
+            word, bits = F.get("hashes", F.col("place") + k), 5 * k + 1
             turned.append(F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, 64 - bits)))
     return reduce(Column.bitwiseXOR, turned)
 
 
-def seeded(texts: DataFrame, key: str) -> DataFrame:
-    """A row per text, place of a word and mask: ``key``, ``place`` and ``seed``; texts shorter than a mask have none."""
+def seeded(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
+    """A row per text, place of a word and mask: ``key``, ``place`` and ``seed``, null where the mask reaches beyond the text."""
     hashed = texts.select(key, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     places = hashed.select(key, "hashes", F.posexplode("hashes").alias("place", "hash"))
-    whole = places.where(F.col("place") <= F.size("hashes") - len(MASKS[0]))
-    return whole.select(key, "place", F.explode(F.array(*map(seed, MASKS))).alias("seed"))
+    return places.select(key, "place", F.explode(F.array(*map(seed, masks))).alias("seed"))
 
 
 def best_window(equal: Column, span: int) -> Column:
@@ -56,14 +59,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8
 
     One row per document and item: their ids, ``matched_words`` (words that agree along the best
     alignment) and ``matched_share`` (their share in the best stretch of ``span`` words, or of the whole
-    item if shorter), at least ``least_share``. Case and punctuation don't count. Null and empty texts, and
-    items shorter than a mask's ten words, match nothing. Repeated documents and items give one row.
-    Other columns are ignored.
+    item if shorter), at least ``least_share``. With the default share and span, every such passage is found; with
+    lower shares, those that keep a seed. Case and punctuation don't count. Null and empty texts, and items of
+    fewer than ten words, match nothing. Repeated documents and items give one row. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc"), whole_text(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), whole_text(item_text_col).alias("text")).distinct()
-    wanted = broadcast_if_small(seeded(items, "item").withColumnRenamed("place", "item_place").distinct())
-    hits = seeded(texts, "doc").join(wanted, "seed").select(
+    length = F.size(words_of(F.col("text")))
+    short = items.where(length.between(LEAST_WORDS, MASKS_FROM - 1))
+    seeds = seeded(items.where(length >= MASKS_FROM), "item", MASKS).union(seeded(short, "item", SHORT_MASKS))
+    wanted = broadcast_if_small(seeds.dropna().withColumnRenamed("place", "item_place").distinct())
+    masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
+    hits = seeded(texts, "doc", masks).join(wanted, "seed").select(
         "doc", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
 
     passages = items.select("item", words_of(F.col("text")).alias("item_words"))
