@@ -50,6 +50,14 @@ def test_toxicity_of_odd_texts(spark, frame):
     assert toxicity.clean(docs, toxicity.train(docs, none)).count() == 5
 
 
+def test_length_alone_makes_no_text_toxic(spark, frame, judged):
+    labelled, labels = judged
+    docs = frame([(1, "Quite plain. " * 5000)])
+    for weights in (toxicity.train(labelled, labels), toxicity.train(labelled, labels.limit(0)), toxicity.train(docs, labels.where("doc_id > 1"))):
+        assert toxicity.score(docs, weights).first().score < 0.1
+        assert toxicity.clean(docs, weights).count() == 1
+
+
 def test_benchmark_passages_are_found_with_words_replaced(spark, frame, prose):
     items = [(k, prose(k, 30)) for k in range(5)] + [(8, None), (9, "too short")]
     changed = items[1][1].split()

@@ -21,6 +21,8 @@ from tillsight.session import cut_lineage
 
 WEIGHTS = 1 << 18
 HEAD_BYTES = 4
+UNLEARNT = -50
+MOST_QUIET = 0.05
 FIT_DOCUMENTS = 20_000
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
@@ -94,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS
           text_col: str = "text", label_col: str = "toxic") -> np.ndarray:
     """Fit on a repeatable sample of at most ``fit_documents`` labelled documents.
 
-    Rows without an id or label take no part. Without any labelled document, every sentence scores low.
+    Rows without an id or label take no part. If the labels tell no words apart, or there are none, every text scores near 0.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     known = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(fit_documents)
@@ -122,8 +124,8 @@ def train(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS
             column.append(value)
         n_sentences, n_rows = n_sentences + len(rows), n_rows + len(label)
     out = np.zeros(WEIGHTS + 1, np.float32)
-    out[-1] = -5
-    if n_sentences:
+    out[-1] = UNLEARNT
+    if len(chosen):
         out[np.append(chosen, WEIGHTS)] = fit(*(np.concatenate(c) for c in columns), len(chosen))
     return out
 
@@ -151,12 +153,18 @@ def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3, id_col:
                                     "sentence_end long, sentence_score double")
 
 
+def evidence(logits: np.ndarray, bias: float, rows: np.ndarray, n: int) -> np.ndarray:
+    """``noisy_or``, but what every sentence has from the bias alone adds up to MOST_QUIET at most, however long the text is."""
+    every, quiet = np.logaddexp(0, logits), np.logaddexp(0, bias)
+    return np.bincount(rows, np.maximum(every - quiet, 0), n) + np.minimum(np.bincount(rows, np.minimum(every, quiet), n), MOST_QUIET)
+
+
 def judged(column: pa.Array, weights: np.ndarray, threshold: float) -> list[pa.Array]:
     """The columns of ``score`` for some texts."""
     features, sentence, rows, words = sentences(column)
     n = len(column)
     logits = np.bincount(sentence, weights[features].sum(axis=1), len(rows)) + weights[-1]
-    value = -np.expm1(-noisy_or(logits, rows, n))
+    value = -np.expm1(-evidence(logits, float(weights[-1]), rows, n))
     order = np.lexsort((-logits, rows))
     best = order[np.searchsorted(rows[order], np.flatnonzero(np.bincount(rows, minlength=n)))] if len(rows) else order
     has = np.zeros(n, bool)
