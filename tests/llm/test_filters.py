@@ -50,6 +50,14 @@ def test_toxicity_of_odd_texts(spark, frame):
     assert toxicity.clean(docs, toxicity.train(docs, none)).count() == 5
 
 
+@pytest.mark.parametrize("clean_documents", [30, 10])
+def test_toxicity_with_half_or_most_labels_toxic(judged, clean_documents):
+    docs, labels = judged
+    some = labels.where(f"toxic = 1 or doc_id % 3 = 1 and doc_id < {3 * clean_documents}")
+    found = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, some)).where("doc_id >= 90").collect()}
+    assert min(s for k, s in found.items() if k % 3 == 0) > max(s for k, s in found.items() if k % 3)
+
+
 def test_length_alone_makes_no_text_toxic(spark, frame, judged):
     labelled, labels = judged
     docs = frame([(1, "Quite plain. " * 5000)])

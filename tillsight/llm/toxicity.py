@@ -68,7 +68,7 @@ def fit(features: np.ndarray, sentence: np.ndarray, rows: np.ndarray, label: np.
 
 
 def telling(texts: DataFrame, least: int = 3) -> np.ndarray:
-    """Features of at least ``least`` toxic documents and twice their usual share.
+    """Features of at least ``least`` toxic documents that are more than twice as frequent in toxic as in clean ones.
 
     A sentence is clean unless something speaks against it, so no others take part.
     """
@@ -85,10 +85,11 @@ def telling(texts: DataFrame, least: int = 3) -> np.ndarray:
                 every = np.diff(np.searchsorted(pair // len(label), np.append(feature, WEIGHTS)))
                 yield pa.RecordBatch.from_arrays([*map(pa.array, (feature, toxic, every))], ["feature", "toxic", "uses"])
 
-    share = texts.agg(F.avg("label")).first()[0] or 0.0
+    n_toxic, n_all = texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
     counts = texts.select("id", "text", "label").mapInArrow(count, "feature long, toxic long, uses long")
     sums = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
-    found = sums.where((F.col("toxic") >= least) & (F.col("toxic") > 2 * share * F.col("uses"))).select("feature")
+    frequent = F.col("toxic") * (n_all - n_toxic) > 2 * n_toxic * (F.col("uses") - F.col("toxic"))
+    found = sums.where((F.col("toxic") >= least) & frequent).select("feature")
     return np.sort(np.array([r[0] for r in found.collect()], np.int64))
 
 
