@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (
+    centroid_clustering,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -14,6 +15,7 @@ from tillsight.llm import (
     secrets,
     substring_dedup,
     tokens,
+    topk_search,
     toxicity,
     url_filter,
 )
@@ -95,3 +97,14 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in repeated passages of 35 words or more, and a digest of the rest."""
     kept = substring_dedup.remove_repeats(table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most similar vectors to each fiftieth one."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return topk_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster of 40, with its distance and the spread of the clusters."""
+    return centroid_clustering.cluster_vectors(table(spark, sf_dir, "embeddings"))
