@@ -197,7 +197,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
     count = turns.count()
     cores = turns.sparkSession.sparkContext.defaultParallelism
     shards = max(count // shard_turns, min(cores, count // LEAST_TURNS)) + 1
-    ranges = sequences(turns, conversations).repartitionByRange(shards, "path", "conv_id").sortWithinPartitions("path", "conv_id")
+    # The ranges are found from a sample, so the sequences are read twice.
+    ranges = cut_lineage(sequences(turns, conversations)).repartitionByRange(shards, "path", "conv_id").sortWithinPartitions("path", "conv_id")
     ranges = cut_lineage(ranges.select("conv_id", "path", F.spark_partition_id().alias("shard")))
     # Two paths per shard.
     edges = sorted(ranges.groupBy("shard").agg(F.min("path").alias("first"), F.max("path").alias("last")).collect())
