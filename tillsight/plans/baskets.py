@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillsight.operators import basket as b_ops
+from tillsight.operators import recommend as r_ops
 from tillsight.plans import common as C
 from tillsight.plans.store import publish, published
 
@@ -70,6 +71,18 @@ def product_recommendations(spark, data_dir):
     return recommendations(spark, data_dir)
 
 
+def customer_recommendations(spark, data_dir):
+    """Publish the products to suggest to each customer."""
+    return publish(spark, data_dir, "customer_recommendations", r_ops.customer_recommendations(
+        C.cleaned(spark, data_dir), rules(spark, data_dir), product_descriptions(spark, data_dir)))
+
+
+def recommendation_backtest(spark, data_dir):
+    """Recommendations as they were 90 days before the end, against what customers bought since."""
+    cl = C.cleaned(spark, data_dir)
+    return r_ops.recommendation_backtest(cl, r_ops.cutoff_before_end(cl, C.CHURN_HORIZON))
+
+
 def basket_threshold_sensitivity(spark, data_dir):
     return b_ops.threshold_sensitivity(baskets(spark, data_dir))
 

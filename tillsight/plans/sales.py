@@ -8,39 +8,55 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import clv as clv_ops
 from tillsight.operators import cohort as cohort_ops
+from tillsight.operators import deliveries
 from tillsight.operators import descriptive as desc_ops
 from tillsight.operators import quality as q_ops
+from tillsight.operators import returns
 from tillsight.operators import rfm as rfm_ops
 from tillsight.operators import targeting as tgt_ops
 from tillsight.plans import common as C
 from tillsight.plans.store import dataset_namespace, location, publish, published
-from tillsight.session import table_path
-from tillsight.sources.invoices import check_required, validate_upload
+from tillsight.session import prepare_session, table_path
+from tillsight.sources.invoices import check_required, clean_transactions, read_invoice_csv, validate_upload
 
 log = logging.getLogger(__name__)
 
 
 # ------------------------------------------------------------------ ingest
 
+def _publish_transactions(spark: SparkSession, data_dir: str, cleaned: DataFrame, raw_rows: Callable[[], int]) -> DataFrame:
+    """Publish transactions, their summary, RFM and the row counts, replacing old ones."""
+    tx = publish(spark, data_dir, "transactions", cleaned)
+    raw, kept = int(raw_rows()), tx.count()
+    log.info("ingest: %s raw rows, %s kept", raw, kept)
+    publish(spark, data_dir, "transactions_summary", desc_ops.transactions_summary(tx))
+    publish(spark, data_dir, "rfm", rfm_ops.rfm(tx))
+    publish(spark, data_dir, "ingest_report", spark.createDataFrame([(raw, kept)], "raw_rows bigint, kept_rows bigint"))
+    return tx
+
+
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw lines and publish transactions, their summary and RFM (replacing old ones)."""
+    """Clean the raw lines and publish the transactions table with all that belongs to it."""
     raw = C.raw_lines(spark, data_dir)
     check_required(raw)
-    tx = publish(spark, data_dir, "transactions", C.cleaned(spark, data_dir))
     # Both counts come from Parquet footers: no extra pass over the lines.
-    raw_rows, kept_rows = raw.count(), tx.count()
-    log.info("ingest: %s raw rows, %s kept", raw_rows, kept_rows)
-    publish(spark, data_dir, "transactions_summary", desc_ops.transactions_summary(tx))
-    publish(spark, data_dir, "rfm", rfm_ops.rfm(tx))
-    publish(spark, data_dir, "ingest_report", spark.createDataFrame(
-        [(int(raw_rows), int(kept_rows))], "raw_rows bigint, kept_rows bigint"))
-    return tx
+    return _publish_transactions(spark, data_dir, C.cleaned(spark, data_dir), raw.count)
+
+
+def csv_ingest(spark: SparkSession, csv_dir: str, encoding: str = "UTF-8") -> DataFrame:
+    """As ``ingest_transactions``, from a folder of CSV exports with the shop's own headers."""
+    prepare_session(spark)
+    # The files are counted while they are cleaned, so that they are parsed once.
+    seen = Observation()
+    raw = read_invoice_csv(spark, csv_dir, encoding=encoding).observe(seen, F.count(F.lit(1)).alias("rows"))
+    return _publish_transactions(spark, csv_dir, clean_transactions(raw), lambda: seen.get["rows"])
 
 
 def validate_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +88,10 @@ def shop_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_audit(C.raw_lines(spark, data_dir))
+
+
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     def t(name):
         return C.input_table(spark, data_dir, name)
@@ -163,6 +183,23 @@ def overview_kpis(spark, data_dir):
     return tgt_ops.overview_kpis(C.cleaned(spark, data_dir), C.clv_table(spark, data_dir))
 
 
+# ----------------------------------------------------------------- returns
+
+def _returned(spark, data_dir):
+    return returns.return_lines(C.raw_lines(spark, data_dir), C.input_table(spark, data_dir, "return_links"))
+
+
+def net_sales(spark, data_dir):
+    """Publish gross and net revenue per sales invoice, and report them per month."""
+    return returns.net_sales(publish(spark, data_dir, "net_invoices", returns.net_invoices(
+        C.cleaned(spark, data_dir), _returned(spark, data_dir))))
+
+
+def kept_purchases(spark, data_dir):
+    """Publish what each customer kept of each invoice and product."""
+    return publish(spark, data_dir, "kept_purchases", returns.kept_purchases(C.cleaned(spark, data_dir), _returned(spark, data_dir)))
+
+
 # --------------------------------------------------------------------- RFM
 
 def rfm(spark, data_dir):

@@ -9,6 +9,10 @@ Repeated and re-delivered rows are kept, as the till exported them.
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,7 @@ CSV_HEADERS = {
     "country": "Country",
 }
 
+TIME_FIELDS = ["invoice_date", "loaded_at"]
 OPTIONAL_FIELDS = {"stock_code": "string", "description": "string", "country": "string"}
 
 
@@ -35,31 +40,53 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _csv_header(spark: SparkSession, file: str, encoding: str) -> tuple[str, ...]:
+    """Column names in the first line of a CSV file in any store that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
+    try:
+        line = reader.readLine() or ""
+    finally:
+        reader.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), []))
+
+
+def _parsed(df: DataFrame) -> DataFrame:
+    """Typed canonical columns from text; empty text is null, other text stays as it is."""
+    df = df.select([F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in df.columns])
+    times = {c: F.coalesce(F.col(c).try_cast("timestamp_ntz"), F.try_to_timestamp(F.col(c), F.lit("M/d/yyyy H:mm")).cast("timestamp_ntz"))
+             for c in TIME_FIELDS if c in df.columns}
+    return df.withColumns({"quantity": F.col("quantity").try_cast("double").try_cast("bigint"), "price": F.col("price").try_cast("double"), **times})
+
+
 def read_invoice_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None,
                      encoding: str = "ISO-8859-1") -> DataFrame:
-    """Raw invoice lines from a CSV export, renamed to canonical columns.
+    """Raw invoice lines from CSV exports (a file, a folder or a pattern), with canonical columns.
 
-    ``headers`` maps canonical names to the source headers. Columns that are
-    not mapped survive unchanged; optional fields absent from the file are
-    added as nulls so later steps can rely on them.
+    ``headers`` maps canonical names to the source headers. Files may order their columns differently and may have further
+    ones, which keep their names; a file without a required column is refused. Quoted texts may span lines, so each
+    file is read by one task. Optional fields that no file has are null.
     """
-    mapping = headers or CSV_HEADERS
-    raw = (spark.read.option("header", True).option("encoding", encoding)
-           .option("escape", '"').option("multiLine", False).csv(path))
-    renames = {src: canon for canon, src in mapping.items() if src in raw.columns and src != canon}
-    df = raw.withColumnsRenamed(renames)
-    df = df.withColumns({
-        "quantity": F.col("quantity").try_cast("double").try_cast("bigint"),
-        "price": F.col("price").try_cast("double"),
-        "invoice_date": F.coalesce(
-            F.try_to_timestamp(F.col("invoice_date")),
-            F.try_to_timestamp(F.col("invoice_date"), F.lit("M/d/yyyy H:mm")),
-        ).cast("timestamp_ntz"),
-    }) if set(REQUIRED_FIELDS) <= set(df.columns) else df
-    for name, dtype in OPTIONAL_FIELDS.items():
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast(dtype))
-    return df
+    names = {source: name for name, source in (headers or CSV_HEADERS).items()}
+    jvm = spark.sparkContext._jvm
+    files = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        found = list(pool.map(lambda f: _csv_header(spark, f, encoding), files))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, found, strict=True):
+        columns = tuple(names.get(c, c) for c in header)
+        absent = [c for c in REQUIRED_FIELDS if c not in columns]
+        if absent:
+            raise ValueError(f"{file} lacks required fields: {absent}")
+        layouts.setdefault(columns, []).append(file)
+    if not layouts:
+        raise ValueError(f"no CSV file in {path}")
+    reader = spark.read.option("header", True).option("encoding", encoding).option("escape", '"').option("multiLine", True)
+    parts = [_parsed(reader.schema(", ".join(f"`{c}` string" for c in columns)).csv(some)) for columns, some in layouts.items()]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return df.withColumns({name: F.lit(None).cast(kind) for name, kind in OPTIONAL_FIELDS.items() if name not in df.columns})
 
 
 def parse_customer_id(col: Column) -> Column:
@@ -107,11 +134,6 @@ def clean_transactions(raw: DataFrame, min_quantity: int = 1, min_price: float =
     return df.select(*canonical, *extra)
 
 
-def cleaned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw invoice lines and apply the cleaning rule."""
-    return clean_transactions(read_invoice_lines(spark, path))
-
-
 def validate_upload(raw: DataFrame) -> DataFrame:
     """One row: raw and kept row counts, missing required fields, a pass flag."""
     absent = missing_fields(raw)
