@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["invoice_lines", "shop_orders", "shop_order_items", "shop_customers", "evidence_payloads", "briefs"]
+TABLES = ["invoice_lines", "return_links", "shop_orders", "shop_order_items", "shop_customers", "evidence_payloads", "briefs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

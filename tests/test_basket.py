@@ -83,3 +83,19 @@ def test_threshold_grid_counts(baskets_df):
     for r in grid:
         want = len(_brute_rules(r.min_support, r.min_confidence, r.min_lift))
         assert r.n_rules == want
+
+
+def test_equally_strong_rules_are_ordered_by_their_products(spark):
+    # Both directions of a pair have the same lift, here torn apart in the last digits.
+    rules = spark.createDataFrame([(["B"], ["A"], 3.0000000000000004, 0.5), (["A"], ["B"], 3.0, 0.6), (["A", "C"], ["B"], 4.0, 0.7), (["C"], ["B"], 1.9, 0.4)],
+                                  "antecedents array<string>, consequents array<string>, lift double, confidence double")
+    typed = rules.selectExpr("antecedents", "consequents", "'Often Bought With' AS rule_type")
+    names = spark.createDataFrame([("A", "Apple")], "stock_code string, description string")
+    explored = basket.explore_rules(rules, typed).collect()
+    assert [(r["rank"], r.antecedents, r.n_rules) for r in explored] == [(1, ["A", "C"], 3), (2, ["A"], 3), (3, ["B"], 3)]
+    looked_up = {(r.stock_code, r["rank"]): (r.antecedents, r.description) for r in basket.product_rules(rules, typed, names).collect()}
+    assert looked_up == {("A", 1): (["A", "C"], "Apple"), ("A", 2): (["A"], "Apple"), ("B", 1): (["B"], None), ("C", 1): (["A", "C"], None), ("C", 2): (["C"], None)}
+    edges = [(r.source, r.target) for r in basket.rule_edges(rules, typed, 2).collect()]
+    assert sorted(edges) == [("A", "B"), ("A, C", "B")]
+    nodes = {r.node: (r.in_degree, r.out_degree, r.degree) for r in basket.rule_network(rules, 2).collect()}
+    assert nodes == {"A": (0, 1, 1), "A, C": (0, 1, 1), "B": (2, 0, 2)}

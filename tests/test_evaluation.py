@@ -70,3 +70,12 @@ def test_rank_deciles_top_bucket_only_unique_max(spark):
     rows = {r.decile: r.customers for r in ev.rank_deciles(df).collect()}
     assert rows[10] == 1
     assert rows[1] == 3
+
+
+def test_probability_histograms_put_edge_values_into_the_upper_bin(spark):
+    values = [("a", v / 10_000) for v in (0, 1000, 2000, 2999, 3000, 3000)] + [("b", 0.25)] * 2
+    got = {}
+    for r in ev.probability_histograms(spark.createDataFrame(values, "segment string, p double"), "segment", "p", 3).collect():
+        got[r.segment, r.bin] = (r["count"], round(r.lower, 9), round(r.upper, 9), round(r.density, 9))
+    assert got["a", 1] == (1, 0.0, 0.1, round(1 / 0.6, 9)) and got["a", 2][0] == 1 and got["a", 3][0] == 4
+    assert [got["b", i][0] for i in (1, 2, 3)] == [0, 2, 0] and got["b", 1][1] == -0.25 and got["b", 3][2] == 0.75

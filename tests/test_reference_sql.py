@@ -33,6 +33,10 @@ REPORTS = {
     "null_profile": sales.null_profile, "risk_bands": customers.risk_bands,
     "rfm_features": customers.rfm_features, "segment_profiles": customers.segment_profiles,
     "independence_check": customers.independence_check, "review_list": customers.review_list, "campaign_plan": customers.campaign_plan, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "gain_curve": customers.gain_curve, "segment_migration": sales.segment_migration,
+    "segment_region_value": customers.segment_region_value, "segment_risk_summary": customers.segment_risk_summary,
+    "delivery_audit": sales.delivery_audit, "net_sales": sales.net_sales, "kept_purchases": sales.kept_purchases,
+    "shop_ingest": sales.shop_ingest,
     "pr_curve": customers.pr_curve, "gain_lift": customers.gain_lift,
 }
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillsight.plans import sales
@@ -34,6 +37,35 @@ def test_csv_source_maps_headers_and_keeps_extra_columns(spark):
     assert abs(row.revenue - 12 * 6.95) < 1e-9 and row.Channel == "till"
 
 
+def write_export(folder, name, columns, rows):
+    with open(os.path.join(folder, name), "w", encoding="UTF-8", newline="") as fh:
+        out = csv.writer(fh, lineterminator="\n")
+        out.writerow(columns)
+        out.writerows([row[c] for c in columns] for row in rows)
+
+
+def test_csv_ingest_keeps_texts_whatever_the_order_of_columns(spark):
+    # Made-up product texts that CSV readers like to damage.
+    texts = ["plain", "a, b", 'say "hi"', "back\\slash \\", "two\nlines", "return\r\nand line", "  padded  ", "NA", "null", "é e\u0301", "", '"', "'", "#x"]
+    rows = [{"Invoice": str(i), "StockCode": "A", "Description": text, "Quantity": "12.0", "InvoiceDate": "2024-01-02 03:04:05.678901",
+             "Price": "0.1", "Customer ID": " 7.0 ", "Country": "", "loaded_at": "2024-01-03 00:00:00"} for i, text in enumerate(texts)]
+    dropped = {**rows[0], "Invoice": "x", "Quantity": "-1"}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_export(folder, "a b.csv", list(rows[0]), [*rows[::2], dropped])
+    write_export(folder, "c.csv", list(rows[0])[::-1], rows[1::2])
+    for _ in range(2):
+        got = {int(r.invoice): r for r in sales.csv_ingest(spark, folder).collect()}
+        assert [got[i].description for i in range(len(texts))] == [text or None for text in texts]
+    first = got[0]
+    assert (first.customer_id, first.quantity, first.price, first.country) == (7, 12, 0.1, None)
+    assert (first.invoice_date, first.loaded_at) == (datetime(2024, 1, 2, 3, 4, 5, 678901), datetime(2024, 1, 3))
+    report = spark.read.parquet(location(spark, folder, "ingest_report")).first()
+    assert tuple(report) == (len(texts) + 1, len(texts))
+    write_export(folder, "d.csv", ["Invoice", "Quantity", "Price", "Customer ID"], rows)
+    with pytest.raises(ValueError, match="d.csv lacks required fields: \\['invoice_date'\\]"):
+        sales.csv_ingest(spark, folder)
+
+
 def test_ingest_publishes_and_replaces(spark, sf001):
     first = sales.ingest_transactions(spark, sf001).count()
     second = sales.ingest_transactions(spark, sf001).count()

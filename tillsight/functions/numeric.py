@@ -41,11 +41,6 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return F.floor(seconds / F.lit(86400)).cast("bigint")
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """Division that yields null instead of failing on a zero divisor."""
-    return F.try_divide(num, den)
-
-
 def money_sum(col: Column) -> Column:
     """Order-independent sum of money: each value to 6 decimals, summed exactly, as double.
 

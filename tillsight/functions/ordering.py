@@ -181,12 +181,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                          .alias("quantile"))
 
 
-def exact_quantile_value(df: DataFrame, value: str, prob: float) -> float | None:
-    """A single global quantile, returned to the driver as a scalar."""
-    rows = exact_quantiles(df, value, [prob]).collect()
-    return rows[0]["quantile"] if rows else None
-
-
 def with_previous(df: DataFrame, order: Sequence, partition_key: str, carry: Sequence[str]) -> DataFrame:
     """Attach the previous row's ``carry`` columns within ``partition_key``.
 

@@ -207,7 +207,7 @@ def recommendations(rules: DataFrame, typed: DataFrame, descriptions: DataFrame)
                  F.element_at("consequents", 1).alias("recommended_stock_code"), "rule_type", "support",
                  "confidence", "lift", "consequents")
     # Rules are few per antecedent code, so the per-key window stays small.
-    w = Window.partitionBy("stock_code", "rule_type").orderBy(F.col("lift").desc(), F.col("recommended_stock_code").asc(), "consequents")
+    w = Window.partitionBy("stock_code", "rule_type").orderBy(F.round("lift", 6).desc(), F.col("recommended_stock_code").asc(), "consequents")
     best = j.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1)
     d = descriptions.select("stock_code", "description")
     out = best.join(d, "stock_code", "left").join(
@@ -376,9 +376,31 @@ def emergent_rules(original: DataFrame, replicate_rules: DataFrame, n: int = 5,
 
 # ------------------------------------------------------------ browsing
 
+def strongest_first() -> list[Column]:
+    """Order of rules by lift. A -> B and B -> A have the same lift, which computing can tear apart in the last digits."""
+    return [F.round("lift", 6).desc(), F.col("antecedents").asc(), F.col("consequents").asc()]
+
+
+def product_rules(rules: DataFrame, typed: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """For every product, the rules that have it among their antecedents, ranked within each rule type."""
+    j = rules.join(typed.select("antecedents", "consequents", "rule_type"), ["antecedents", "consequents"])
+    each = j.withColumn("stock_code", F.explode("antecedents"))
+    # Rules are few per product, so the windows stay small.
+    order = Window.partitionBy("stock_code", "rule_type").orderBy(*strongest_first())
+    return each.withColumn("rank", F.row_number().over(order)).join(descriptions.select("stock_code", "description"), "stock_code", "left").select(
+        "stock_code", "description", "rule_type", "rank", "antecedents", "consequents", "confidence", "lift")
+
+
+def rule_edges(rules: DataFrame, typed: DataFrame, n: int = 40) -> DataFrame:
+    """The ``n`` strongest rules as edges from one set of products to another."""
+    top = rules.orderBy(*strongest_first()).limit(n)
+    return top.join(typed, ["antecedents", "consequents"]).select(
+        F.array_join("antecedents", ", ").alias("source"), F.array_join("consequents", ", ").alias("target"), "rule_type", "lift")
+
+
 def rule_network(rules: DataFrame, n: int = 40) -> DataFrame:
     """Nodes touched by the ``n`` strongest rules, with in, out and total degree."""
-    top = rules.orderBy(F.col("lift").desc(), "antecedents", "consequents").limit(n)
+    top = rules.orderBy(*strongest_first()).limit(n)
     edges = top.select(F.array_join("antecedents", ", ").alias("src"), F.array_join("consequents", ", ").alias("dst"))
     ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
         edges.select(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i")))
@@ -394,7 +416,7 @@ def explore_rules(rules: DataFrame, typed: DataFrame, types: Sequence[str] = (CO
     kept = j.filter(F.col("rule_type").isin(*types) & (F.col("lift") >= min_lift))
     counts = kept.groupBy("rule_type").agg(F.count(F.lit(1)).alias("n_rules"))
     # Rules are a small derived table; the per-type window ranks only them.
-    w = Window.partitionBy("rule_type").orderBy(F.col("lift").desc(), "antecedents", "consequents")
+    w = Window.partitionBy("rule_type").orderBy(*strongest_first())
     top = kept.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return top.join(counts, "rule_type").select(
         "rule_type", F.col("rank").cast("int"), "antecedents", "consequents", "lift",

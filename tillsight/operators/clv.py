@@ -241,17 +241,6 @@ def fit_gamma_gamma(summary: DataFrame, max_iter: int = 300) -> GammaGammaParams
     return GammaGammaParams(float(p), float(q), float(v), n, res.converged, res.loss)
 
 
-def bgnbd_params_frame(spark, params: BgNbdParams) -> DataFrame:
-    return spark.createDataFrame(
-        [(params.r, params.alpha, params.a, params.b, params.n_customers, params.converged)],
-        "r double, alpha double, a double, b double, n_customers bigint, converged boolean")
-
-
-def gamma_gamma_params_frame(spark, params: GammaGammaParams) -> DataFrame:
-    return spark.createDataFrame([(params.p, params.q, params.v, params.n_customers)],
-                                 "p double, q double, v double, n_customers bigint")
-
-
 # -------------------------------------------------------------- prediction
 
 def bgnbd_predictions(summary: DataFrame, r: float, alpha: float, a: float, b: float,

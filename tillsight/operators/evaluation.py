@@ -138,6 +138,14 @@ def gain_lift(df: DataFrame, pcts: Sequence[float] = (0.1, 0.2, 0.3), score: str
                     (rate / F.col("pct")).alias("lift")).orderBy("pct")
 
 
+def gain_curve(df: DataFrame, score: str = "score", label: str = "label", key: str = "customer_id") -> DataFrame:
+    """For every number k of rows contacted, highest scores first: positives captured and their share of all."""
+    total = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("double").alias("positives"))
+    ranked = ranked_by_score(df, score, label, key).crossJoin(F.broadcast(total))
+    return ranked.select(F.col("rn").alias("k"), (F.col("rn") / F.col("n")).alias("pct_population"), F.col("cum_pos").cast("bigint").alias("captured"),
+                         F.try_divide("cum_pos", "positives").alias("pct_captured"))
+
+
 def operating_points(df: DataFrame, budgets: Sequence[float] = (0.10, 0.15, 0.20, 0.25, 0.30),
                      score: str = "score", label: str = "label", key: str = "customer_id") -> DataFrame:
     """Threshold, precision and recall when contacting the top share of rows."""
@@ -169,6 +177,26 @@ def histogram(df: DataFrame, col: str, bins: int = 40) -> DataFrame:
         F.col("count").cast("bigint"), (F.col("count") / (F.col("n") * w)).alias("density")).orderBy("bin")
 
 
+def probability_histograms(df: DataFrame, by: str, col: str, bins: int = 30) -> DataFrame:
+    """Per group, counts and densities of a probability with 4 decimals in equal bins between its ends.
+
+    Values are taken as whole ten-thousandths, so that none falls into a wrong bin through rounding.
+    """
+    whole = df.groupBy(by, F.round(F.col(col) * 10_000).cast("long").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    ends = whole.groupBy(by).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"))
+    apart = F.when(F.col("lo") == F.col("hi"), 5_000).otherwise(0)
+    ends = ends.select(by, "n", (F.col("lo") - apart).alias("lo"), (F.col("hi") + apart).alias("hi"))
+    counted = whole.join(F.broadcast(ends), by).withColumn("bin", F.least(F.lit(bins), F.expr(f"1 + {bins} * (v - lo) div (hi - lo)")).cast("int")) \
+        .groupBy(by, "bin").agg(F.sum("c").alias("count"))
+    every = ends.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).join(counted, [by, "bin"], "left")
+
+    def edge(i):
+        return (F.col("lo") + i * (F.col("hi") - F.col("lo")) / bins) / 10_000
+
+    count, lower, upper = F.coalesce("count", F.lit(0)), edge(F.col("bin") - 1), edge(F.col("bin"))
+    return every.select(by, "bin", lower.alias("lower"), upper.alias("upper"), count.alias("count"), (count / (F.col("n") * (upper - lower))).alias("density"))
+
+
 def rank_deciles(df: DataFrame, score: str = "score") -> DataFrame:
     """Buckets by mean rank / n: clip(floor(10 * pct), 1, 10), with size and score range."""
     vc = value_counts_with_cumulative(df, score, {"sum_v": F.col(score).cast("double")})
@@ -245,3 +273,9 @@ SELECT 'accuracy', NULL, NULL, acc, n FROM f UNION ALL
 SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f UNION ALL
 SELECT 'weighted avg', (s0 * p0 + s1 * p1) / n, (s0 * r0 + s1 * r1) / n, (s0 * f0 + s1 * f1) / n, n FROM f
 """
+
+GAIN_CURVE_SQL = """
+WITH r AS (SELECT label, row_number() OVER (ORDER BY score DESC, customer_id) AS k FROM scored)
+SELECT k, k / count(*) OVER () AS pct_population, CAST(sum(label) OVER (ORDER BY k) AS BIGINT) AS captured,
+       sum(label) OVER (ORDER BY k) / nullif(sum(label) OVER (), 0) AS pct_captured FROM r
+"""

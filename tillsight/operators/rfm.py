@@ -10,7 +10,7 @@ distributed prefix sums, so no single task ever holds all customers.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import elapsed_days, money_sum, round_half_away
@@ -20,21 +20,7 @@ from tillsight.sources.invoices import CLEANED_LINES_SQL
 
 # Rule segments of the quartile scores, in the order they are tested.
 RULE_SEGMENTS = ["Champions", "Loyal", "Recent / Promising", "At Risk (was active)", "Hibernating"]
-
-
-def invoice_level(cl: DataFrame) -> DataFrame:
-    """One row per (customer, invoice): total, first/last time, distinct products."""
-    return cl.groupBy("customer_id", "invoice").agg(
-        money_sum(F.col("revenue")).alias("invoice_total"),
-        F.min("invoice_date").alias("first_time"),
-        F.max("invoice_date").alias("last_time"),
-        F.count_distinct("stock_code").alias("n_products"),
-    )
-
-
-def latest_time(cl: DataFrame) -> DataFrame:
-    """One-row frame with ``max_t``, the latest invoice time."""
-    return cl.agg(F.max("invoice_date").alias("max_t"))
+NEWCOMER = "New"
 
 
 def customer_summary(cl: DataFrame) -> DataFrame:
@@ -118,6 +104,22 @@ def rfm_segment_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def segment_migration(before: DataFrame, now: DataFrame, revenue_since: DataFrame) -> DataFrame:
+    """Customers who moved from each earlier segment to each present one, and what they have spent since.
+
+    ``before`` and ``now`` have customer_id and segment, ``revenue_since`` has customer_id and revenue. Customers
+    without an earlier segment come from 'New'.
+    """
+    moves = (now.select("customer_id", F.col("segment").alias("to_segment"))
+             .join(before.select("customer_id", F.col("segment").alias("from_segment")), "customer_id", "left")
+             .join(revenue_since, "customer_id", "left"))
+    pairs = moves.groupBy(F.coalesce("from_segment", F.lit(NEWCOMER)).alias("from_segment"), "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(money_sum(F.col("revenue")), F.lit(0.0)).alias("revenue_since"))
+    # One row per pair of segments.
+    total = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return pairs.select("from_segment", "to_segment", "customers", (F.col("customers") / total).alias("share"), "revenue_since")
+
+
 def churn_labels(rfm_df: DataFrame, days: int = 90) -> DataFrame:
     """RFM plus the descriptive flag ``churned`` = recency above ``days``."""
     return rfm_df.withColumn("churned", (F.col("recency_days") > days).cast("int"))
@@ -198,3 +200,18 @@ SELECT customer_id,
        strftime((SELECT cutoff FROM c), '%Y-%m-%d') AS feature_cutoff_date
 FROM cl WHERE invoice_date <= (SELECT cutoff FROM c) GROUP BY customer_id
 """
+
+SEGMENT_MIGRATION_SQL = _CL + _RFM_CTE + _SCORES_CTE + """
+, cut AS (SELECT date_trunc('day', max(invoice_date) - INTERVAL 90 DAY) AS cutoff FROM cl),
+old AS (SELECT customer_id, floor(date_diff('second', max(invoice_date), (SELECT cutoff FROM cut)) / 86400) AS r,
+               count(DISTINCT invoice) AS f, sum(CAST(revenue AS DECIMAL(20,6))) AS m
+        FROM cl WHERE invoice_date <= (SELECT cutoff FROM cut) GROUP BY customer_id),
+oq AS (SELECT customer_id, 5 - ntile(4) OVER (ORDER BY r, customer_id) AS r, ntile(4) OVER (ORDER BY f, customer_id) AS f,
+              ntile(4) OVER (ORDER BY m, customer_id) AS m FROM old),
+os AS (SELECT customer_id, CASE WHEN r >= 3 AND f >= 3 AND m >= 3 THEN 'Champions' WHEN r >= 3 AND f >= 2 THEN 'Loyal'
+              WHEN r >= 3 THEN 'Recent / Promising' WHEN f >= 3 THEN 'At Risk (was active)' ELSE 'Hibernating' END AS segment FROM oq),
+late AS (SELECT customer_id, sum(revenue) AS revenue FROM cl WHERE invoice_date > (SELECT cutoff FROM cut) GROUP BY customer_id)
+SELECT coalesce(os.segment, 'New') AS from_segment, scored.segment AS to_segment, count(*) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY coalesce(os.segment, 'New')) AS share, coalesce(sum(revenue), 0) AS revenue_since
+FROM scored LEFT JOIN os USING (customer_id) LEFT JOIN late USING (customer_id) GROUP BY 1, 2
+"""

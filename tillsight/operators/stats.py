@@ -142,8 +142,14 @@ def mann_whitney(df: DataFrame, group: str, a: str, b: str, metrics: Sequence[st
         round_half_away(F.col("u"), 6).alias("u"), round_half_away(F.col("p"), 6).alias("p_value"))
 
 
-def chi_square(df: DataFrame, row: str, col: str, name: str | None = None) -> DataFrame:
-    """Chi-square test of independence with Yates' correction at one degree of freedom."""
+def chi_square(df: DataFrame, row: str, col: str, name: str | None = None, digits: int | None = 6) -> DataFrame:
+    """Chi-square test of independence with Yates' correction at one degree of freedom.
+
+    Figures are rounded to ``digits`` decimals, or not at all if that is None.
+    """
+    def rounded(x):
+        return x if digits is None else round_half_away(x, digits)
+
     data = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull()).select(
         F.col(row).cast("string").alias("r"), F.col(col).cast("string").alias("c"))
     cells = data.groupBy("r", "c").agg(F.count(F.lit(1)).alias("o"))
@@ -162,8 +168,8 @@ def chi_square(df: DataFrame, row: str, col: str, name: str | None = None) -> Da
     v = F.sqrt(F.col("stat") / F.col("n") / F.greatest(F.least(F.col("nr") - 1, F.col("nc") - 1), F.lit(1)))
     return out.select(
         F.lit(name or row).alias("grouping"), F.col("n").cast("bigint"),
-        round_half_away(F.col("stat"), 6).alias("statistic"), F.col("dof").cast("int").alias("degrees_of_freedom"),
-        round_half_away(F.col("p"), 6).alias("p_value"), round_half_away(v, 6).alias("cramers_v"))
+        rounded(F.col("stat")).alias("statistic"), F.col("dof").cast("int").alias("degrees_of_freedom"),
+        rounded(F.col("p")).alias("p_value"), rounded(v).alias("cramers_v"))
 
 
 def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:

@@ -54,6 +54,18 @@ def segment_value(dataset: DataFrame, scores: DataFrame) -> DataFrame:
         "mean_clv", "mean_score")
 
 
+def region_value(dataset: DataFrame, scores: DataFrame) -> DataFrame:
+    """Customers, revenue, mean CLV and mean score per region and segment; segment 'All' is the whole region."""
+    j = dataset.join(scores.select("customer_id", "score"), "customer_id", "left")
+    sums = j.rollup("region", "segment").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue"),
+        F.avg("clv_estimate").alias("mean_clv"), F.avg("score").alias("mean_score")).where("level < 3")
+    # A few rows per region.
+    total = F.max(F.when(F.col("level") == 1, F.col("revenue"))).over(Window.partitionBy("region"))
+    return sums.select("region", F.when(F.col("level") == 1, "All").otherwise(F.col("segment")).alias("segment"), "customers", "revenue",
+                       F.try_divide("revenue", total).alias("revenue_share"), "mean_clv", "mean_score")
+
+
 def campaign_plan(scores: DataFrame, dataset: DataFrame, quantiles: Sequence[float] = (0.9, 0.8, 0.7, 0.5)) -> DataFrame:
     """Customers at or above each score quantile: size, mean CLV and segment mix.
 
@@ -113,6 +125,13 @@ def risk_bands(churn: DataFrame, cutoff_segments: DataFrame, high: float = 0.75,
         F.col("churned").cast("int"))
 
 
+def risk_summary(banded: DataFrame) -> DataFrame:
+    """Observed against predicted churn and high-risk customers per segment; customers without one are a row with null."""
+    return banded.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("band") == RISK_BANDS[0]).alias("high_risk"),
+        F.avg("churned").alias("actual_churn_rate"), F.avg("probability").alias("avg_predicted_churn"))
+
+
 def review_list(banded: DataFrame, bands: Sequence[str] = ("High", "Medium"),
                 segments: Sequence[str] | None = None, n: int = 100) -> DataFrame:
     """The ``n`` riskiest customers in the chosen bands and segments."""
@@ -268,3 +287,16 @@ tot AS (SELECT quantile, count(*) AS targeted_customers, avg(clv_estimate) AS me
 SELECT quantile, segment, threshold, count(*) AS segment_customers, targeted_customers, mean_clv
 FROM hit JOIN tot USING (quantile) GROUP BY quantile, segment, threshold, targeted_customers, mean_clv
 """
+
+REGION_VALUE_SQL = """
+, j AS (SELECT c.*, s.score FROM customer_dataset c LEFT JOIN scores s USING (customer_id)),
+e AS (SELECT * FROM j UNION ALL SELECT * REPLACE ('All' AS segment) FROM j)
+SELECT region, segment, count(*) AS customers, sum(monetary) AS revenue,
+       sum(monetary) / (SELECT sum(monetary) FROM j WHERE j.region = e.region) AS revenue_share,
+       avg(clv_estimate) AS mean_clv, avg(score) AS mean_score FROM e GROUP BY region, segment
+"""
+
+RISK_SUMMARY_SQL = """
+SELECT segment, count(*) AS customers, count(*) FILTER (band = 'High') AS high_risk, avg(churned) AS actual_churn_rate,
+       avg(probability) AS avg_predicted_churn FROM banded WHERE segment IS NOT NULL GROUP BY segment
+"""

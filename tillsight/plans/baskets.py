@@ -108,6 +108,14 @@ def emergent_rules(spark, data_dir):
                                 BOOTSTRAP_REPLICATES)
 
 
+def product_rule_lookup(spark, data_dir):
+    return b_ops.product_rules(rules(spark, data_dir), classify_rules(spark, data_dir), product_descriptions(spark, data_dir))
+
+
+def rule_network_edges(spark, data_dir):
+    return b_ops.rule_edges(rules(spark, data_dir), classify_rules(spark, data_dir), 40)
+
+
 def rule_network(spark, data_dir):
     return b_ops.rule_network(rules(spark, data_dir), 40)
 

@@ -90,21 +90,5 @@ def cutoff_rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
                      lambda: rfm_ops.rfm_scores(rfm_cutoff_table(spark, data_dir).drop("feature_cutoff_date")))
 
 
-def first_row(df: DataFrame):
-    return df.limit(1).collect()[0] if df.limit(1).count() else None
-
-
-def column_values(df: DataFrame, col: str) -> list:
-    return [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
-
-
-def lit_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def nonempty(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
-
-
-def with_name(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("table_name", F.lit(name))

@@ -24,6 +24,7 @@ from tillsight.operators import stats as stat_ops
 from tillsight.operators import targeting as tgt_ops
 from tillsight.plans import common as C
 from tillsight.plans.store import location, publish, publish_model, published, read_published
+from tillsight.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -144,6 +145,11 @@ def bgnbd_predictions(spark, data_dir):
     return clv_ops.bgnbd_predictions(weekly_summary(spark, data_dir), **FIXED_PARAMS)
 
 
+def alive_histogram(spark, data_dir):
+    alive = bgnbd_predictions(spark, data_dir).select("customer_id", "p_alive")
+    return ev_ops.probability_histograms(alive.join(C.rfm_scored(spark, data_dir).select("customer_id", "segment"), "customer_id"), "segment", "p_alive")
+
+
 def probabilistic_clv_table(spark, data_dir):
     def build():
         p = _fits(spark, data_dir).first()
@@ -331,6 +337,10 @@ def gain_lift(spark, data_dir):
     return ev_ops.gain_lift(C.churn_standin(spark, data_dir))
 
 
+def gain_curve(spark, data_dir):
+    return ev_ops.gain_curve(C.churn_standin(spark, data_dir))
+
+
 def pr_curve(spark, data_dir):
     return ev_ops.pr_curve(C.churn_standin(spark, data_dir))
 
@@ -353,6 +363,10 @@ def segment_value(spark, data_dir):
     return tgt_ops.segment_value(C.customer_table(spark, data_dir), C.purchase_standin(spark, data_dir))
 
 
+def segment_region_value(spark, data_dir):
+    return tgt_ops.region_value(C.customer_table(spark, data_dir), C.purchase_standin(spark, data_dir))
+
+
 def campaign_plan(spark, data_dir):
     return tgt_ops.campaign_plan(C.purchase_standin(spark, data_dir), C.customer_table(spark, data_dir))
 
@@ -365,6 +379,13 @@ def risk_bands(spark, data_dir):
     return tgt_ops.risk_bands(C.churn_table(spark, data_dir), C.cutoff_rule_segments(spark, data_dir))
 
 
+def segment_risk_summary(spark, data_dir):
+    """Churn and high-risk customers per cutoff segment; the log has their number over all customers."""
+    summary = cut_lineage(tgt_ops.risk_summary(risk_bands(spark, data_dir)))
+    log.info("high-risk customers: %s", summary.agg(F.sum("high_risk")).first()[0])
+    return summary.where("segment is not null")
+
+
 def review_list(spark, data_dir):
     return tgt_ops.review_list(risk_bands(spark, data_dir), ("High", "Medium"), None, 100)
 

@@ -7,7 +7,21 @@ Each runs over the input tables registered as views under their own names.
 
 from __future__ import annotations
 
-from tillsight.operators import basket, clv, cohort, descriptive, evaluation, features, quality, rfm, stats, targeting
+from tillsight.operators import (
+    basket,
+    clv,
+    cohort,
+    deliveries,
+    descriptive,
+    evaluation,
+    features,
+    marketplace,
+    quality,
+    returns,
+    rfm,
+    stats,
+    targeting,
+)
 from tillsight.sources import invoices
 
 
@@ -131,5 +145,13 @@ def reference_sql() -> dict[str, str]:
         "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
         "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
         "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
+        "gain_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.GAIN_CURVE_SQL),
+        "segment_migration": rfm.SEGMENT_MIGRATION_SQL,
+        "segment_region_value": _with_customers_and_scores(targeting.REGION_VALUE_SQL),
+        "segment_risk_summary": compose("banded", RISK_BANDS_SQL, targeting.RISK_SUMMARY_SQL),
+        "delivery_audit": deliveries.DELIVERY_AUDIT_SQL,
+        "net_sales": returns.NET_SALES_SQL,
+        "kept_purchases": returns.KEPT_PURCHASES_SQL,
+        "shop_ingest": marketplace.SHOP_TRANSACTIONS_SQL,
         "gain_lift": compose("scored", CHURN_STANDIN_SQL, evaluation.GAIN_LIFT_SQL),
     }

@@ -13,10 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.numeric import money_sum
 from tillsight.operators import clv as clv_ops
 from tillsight.operators import cohort as cohort_ops
 from tillsight.operators import deliveries
 from tillsight.operators import descriptive as desc_ops
+from tillsight.operators import marketplace
 from tillsight.operators import quality as q_ops
 from tillsight.operators import returns
 from tillsight.operators import rfm as rfm_ops
@@ -125,6 +127,21 @@ def shop_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return q_ops.top_order_products(_delivered(spark, data_dir), 10)
 
 
+def shop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marketplace's transactions with their summary and RFM, replacing old ones."""
+    items = C.input_table(spark, data_dir, "shop_order_items")
+    tx = publish(spark, data_dir, "shop_transactions", marketplace.shop_transactions(
+        items, C.input_table(spark, data_dir, "shop_orders"), C.input_table(spark, data_dir, "shop_customers")))
+    log.info("shop ingest: %s raw items, %s kept", items.count(), tx.count())
+    publish(spark, data_dir, "shop_transactions_summary", desc_ops.transactions_summary(tx))
+    publish(spark, data_dir, "shop_rfm", rfm_ops.rfm(tx))
+    return tx
+
+
+def late_delivery_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketplace.late_delivery_retention(C.input_table(spark, data_dir, "shop_orders"), C.input_table(spark, data_dir, "shop_customers"))
+
+
 # ------------------------------------------------------------- descriptive
 
 def eda_summary(spark, data_dir):
@@ -223,6 +240,13 @@ def churn_snapshot_report(spark, data_dir):
     return rfm_ops.churn_split(labels)
 
 
+def segment_migration(spark, data_dir):
+    cl = C.cleaned(spark, data_dir)
+    cutoff = rfm_ops.cutoff_before_end(cl, C.CHURN_HORIZON, midnight=True)
+    since = cl.join(F.broadcast(cutoff), F.col("invoice_date") > F.col("cutoff")).groupBy("customer_id").agg(money_sum(F.col("revenue")).alias("revenue"))
+    return rfm_ops.segment_migration(C.cutoff_rule_segments(spark, data_dir), C.rfm_scored(spark, data_dir), since)
+
+
 def rfm_at_cutoff(spark, data_dir):
     return C.rfm_cutoff_table(spark, data_dir)
 
