@@ -28,13 +28,6 @@ from tillsight.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
-# Model sizes used by the scheduled jobs. The library defaults (300 trees for
-# churn, 40 tuning draws of 100-500 trees) stay available to callers; these
-# keep a full nightly run of every report within minutes on a small cluster.
-CHURN_TREES = model_ops.TreeSettings(max_iter=100)
-TUNING_FOLDS = 5
-TUNING_DRAWS = 4
-TUNING_TREES = (10, 30)
 KMEANS_RESTARTS = 50
 
 
@@ -247,7 +240,7 @@ def stratified_split(spark, data_dir):
 
 def _churn_job(spark, data_dir):
     ds = C.churn_table(spark, data_dir)
-    models = model_ops.train_churn_models(ds, CHURN_TREES)
+    models = model_ops.train_churn_models(ds)
     scores = publish(spark, data_dir, "churn_scores", model_ops.churn_scores(ds, models))
     publish_model(spark, data_dir, "churn_tree_model", models.tree)
     test = scores.filter(F.col("is_test_set") == 1)
@@ -282,7 +275,7 @@ def feature_importance(spark, data_dir):
 
 def _propensity_job(spark, data_dir):
     ds = C.propensity_table(spark, data_dir)
-    pm = model_ops.train_propensity(ds, TUNING_FOLDS, TUNING_DRAWS, trees=TUNING_TREES)
+    pm = model_ops.train_propensity(ds)
     publish(spark, data_dir, "propensity_tuning", pm.tuning)
     publish_model(spark, data_dir, "propensity_tree_model", pm.tree)
     full = publish(spark, data_dir, "propensity_scores_full", pm.scored)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.session import namespace_of, table_path
 
-TABLE_VERSION = "4"
+TABLE_VERSION = "5"
 
 
 def _fs(spark: SparkSession, path: str):
