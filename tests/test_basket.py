@@ -6,6 +6,7 @@ together (multi-item consequents with confidence 1), plus noise baskets.
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -64,6 +65,14 @@ def test_rules_match_enumeration(baskets_df):
     assert (("30",), ("10", "20")) in got  # multi-item consequent
 
 
+def test_thresholds_are_not_rounded(spark):
+    # 26 of 87 is just below 0.3, and 3 of 10 is exactly there.
+    sides = {("a",): 87, ("b",): 100, ("a", "b"): 26, ("c",): 10, ("d",): 10, ("c", "d"): 3}
+    sets = spark.createDataFrame([(list(k), v) for k, v in sides.items()], "items array<string>, count long")
+    rules = {tuple(r.antecedents) for r in basket.association_rules(sets, 1000, 0.3, 1.5).collect()}
+    assert rules == {("c",), ("d",)}
+
+
 def test_classify_and_label(spark):
     rules = spark.createDataFrame([(["A1"], ["B1"]), (["A1"], ["C1"])],
                                   "antecedents array<string>, consequents array<string>")
@@ -85,6 +94,43 @@ def test_threshold_grid_counts(baskets_df):
         assert r.n_rules == want
 
 
+def test_resampled_rules_match_enumeration(spark):
+    # A pair and a triple bought together often, among noise; 400 baskets.
+    rng = random.Random(6)
+    rows = []
+    for i in range(400):
+        items = set(rng.sample("ABCDEFGH", 2)) | set(rng.choice(["", "", "XY", "PQR", "PQ"]))
+        rows.append((f"i{i}", sorted(items), len(items)))
+    df = spark.createDataFrame(rows, "invoice string, items array<string>, n_items int")
+    weights = {r.invoice: r.w for r in df.select("invoice", basket.resample_weights(4, 7).alias("w")).collect()}
+    assert 0.8 < sum(map(sum, weights.values())) / 1600 < 1.2
+    want = {}
+    for rep in range(4):
+        copies = [set(items) for invoice, items, _ in rows for _ in range(weights[invoice][rep])]
+        n = len(copies)
+        count = {s: sum(set(s) <= c for c in copies) for k in (1, 2, 3) for s in combinations("ABCDEFGHPQRXY", k)}
+        for s, c_ab in count.items():
+            for k in range(1, len(s)):
+                for a in combinations(s, k):
+                    b = tuple(x for x in s if x not in a)
+                    if 20 * c_ab >= n and 10 * c_ab >= 3 * count[a] and 2 * c_ab * n >= 3 * count[a] * count[b]:
+                        want[rep, a, b] = (c_ab / n, c_ab / count[a], c_ab * n / count[a] / count[b])
+    found = basket.bootstrap_rules(df, 4, 7, 3, 0.05)
+    got = {(r.rep, tuple(r.antecedents), tuple(r.consequents)): (r.support, r.confidence, r.lift) for r in found.collect()}
+    assert set(got) == set(want) and all(got[k] == pytest.approx(want[k]) for k in want)
+
+    original = basket.association_rules(basket.frequent_itemsets(df, 0.05, 3), 400)
+    stability = {(r.antecedents, r.consequents): r.replicates_present for r in basket.bootstrap_stability(original, found, 4).collect()}
+    assert stability["P, Q", "R"] == 4 and set(stability.values()) <= set(range(5))
+    kept = {(", ".join(a), ", ".join(b)) for _, a, b in want}
+    new = basket.emergent_rules(original, found, 100, 4).collect()
+    assert {(r.antecedents, r.consequents) for r in new} == kept - set(stability)
+
+
+def test_no_basket_to_resample(spark):
+    assert basket.bootstrap_rules(spark.createDataFrame([], "invoice string, items array<string>")).collect() == []
+
+
 def test_equally_strong_rules_are_ordered_by_their_products(spark):
     # Both directions of a pair have the same lift, here torn apart in the last digits.
     rules = spark.createDataFrame([(["B"], ["A"], 3.0000000000000004, 0.5), (["A"], ["B"], 3.0, 0.6), (["A", "C"], ["B"], 4.0, 0.7), (["C"], ["B"], 1.9, 0.4)],

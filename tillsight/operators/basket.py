@@ -12,10 +12,12 @@ arithmetic, so a rule lying exactly on a threshold is kept.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,8 +44,10 @@ SENSITIVITY_LIFTS = [1.0, 1.5, 2.0, 3.0, 5.0]
 _WHITESPACE = "(?U)[\\s\\x1c-\\x1f]+"
 
 
-def _dec(x: float) -> Column:
-    return F.lit(Decimal(str(x))).cast("decimal(20,10)")
+def _reaches(value: Column, threshold: float, base: Column) -> Column:
+    """Whether ``value`` is at least ``threshold`` times ``base``, in whole numbers so that nothing is rounded."""
+    share = Fraction(str(threshold))
+    return value * F.lit(Decimal(share.denominator)) >= base * F.lit(Decimal(share.numerator))
 
 
 def min_count(min_support: float, n: int) -> int:
@@ -106,18 +110,17 @@ def rule_candidates(itemsets: DataFrame, n_baskets: int) -> DataFrame:
         .otherwise((F.lit(1.0) - s_b) / (F.lit(1.0) - conf)).alias("conviction"))
 
 
-def meets(min_confidence: Column, min_lift: Column, n_baskets: int) -> Column:
+def meets(min_confidence: float, min_lift: float, n_baskets: Column) -> Column:
     """Exact test of confidence and lift thresholds on counts."""
     c_ab, c_a, c_b = (F.col(c).cast("decimal(38,0)") for c in ("c_ab", "c_a", "c_b"))
-    n = F.lit(n_baskets).cast("decimal(38,0)")
-    return (c_ab >= min_confidence * c_a) & (c_ab * n >= min_lift * c_a * c_b)
+    return _reaches(c_ab, min_confidence, c_a) & _reaches(c_ab * n_baskets.cast("decimal(38,0)"), min_lift, c_a * c_b)
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = DEFAULT_CONFIDENCE,
                       min_lift: float = DEFAULT_LIFT) -> DataFrame:
     """Rules meeting confidence and lift (inclusive), with support, leverage and conviction."""
     cands = rule_candidates(itemsets, n_baskets)
-    kept = cands.filter(meets(_dec(min_confidence), _dec(min_lift), n_baskets))
+    kept = cands.filter(meets(min_confidence, min_lift, F.lit(n_baskets)))
     return kept.select("antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
 
 
@@ -239,17 +242,17 @@ def threshold_sensitivity(basket_df: DataFrame, supports: Sequence[float] = SENS
         # How many thresholds of a sorted grid the rule meets (exact decimal tests).
         out = F.lit(0)
         for v in values:
-            out = out + test(_dec(v)).cast("int")
+            out = out + test(v).cast("int")
         return out
 
     sup_grid, conf_grid, lift_grid = sorted(supports), sorted(confidences), sorted(lifts)
     tiers = cands.select(
-        passed(sup_grid, lambda t: c_ab >= t * nn).alias("ts"),
-        passed(conf_grid, lambda t: c_ab >= t * c_a).alias("tc"),
-        passed(lift_grid, lambda t: c_ab * nn >= t * c_a * c_b).alias("tl"),
-        (c_ab >= _dec(default[1]) * c_a).alias("conf_ok"),
-        (c_ab * nn >= _dec(default[2]) * c_a * c_b).alias("lift_ok"),
-        (c_ab >= _dec(default[0]) * nn).alias("sup_ok"))
+        passed(sup_grid, lambda t: _reaches(c_ab, t, nn)).alias("ts"),
+        passed(conf_grid, lambda t: _reaches(c_ab, t, c_a)).alias("tc"),
+        passed(lift_grid, lambda t: _reaches(c_ab * nn, t, c_a * c_b)).alias("tl"),
+        _reaches(c_ab, default[1], c_a).alias("conf_ok"),
+        _reaches(c_ab * nn, default[2], c_a * c_b).alias("lift_ok"),
+        _reaches(c_ab, default[0], nn).alias("sup_ok"))
     # Rules meeting thresholds (s, c) are those whose tiers reach both indexes:
     # counts per tier cell, then suffix sums over the small grid.
     cells = {(r["ts"], r["tc"], r["tl"], r["conf_ok"], r["lift_ok"], r["sup_ok"]): r["n"]
@@ -292,55 +295,98 @@ def poisson_one(u: Column) -> Column:
     return expr
 
 
+def resample_weights(replicates: int, seed: int) -> Column:
+    """How often an invoice enters each resample: Poisson(1) draws from hashes, the same for any partitioning."""
+    def draw(rep: Column) -> Column:
+        u = (F.abs(F.xxhash64(F.lit(seed), rep, F.col("invoice"))) % F.lit(1 << 52)) / F.lit(float(1 << 52))
+        return poisson_one(u)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(replicates - 1)), draw)
+
+
+def count_to_consider(need: int, chance: float = 1e-9) -> int:
+    """The lowest count from which a Poisson-weighted count reaches ``need`` with more than ``chance``."""
+    count = need
+    # Chernoff's bound of a Poisson tail, as a logarithm.
+    while count > 1 and need - count + 1 + need * math.log((count - 1) / need) > math.log(chance):
+        count -= 1
+    return count
+
+
+def weighted_counts(basket_df: DataFrame, itemsets: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """(items, counts): each itemset's baskets in every resample, from one pass over the baskets.
+
+    The itemsets are broadcast. They are grouped by all items but the last, so that the baskets which hold these are found once.
+    """
+    sets = [tuple(r["items"]) for r in itemsets.select("items").collect()]
+    position = {item: k for k, item in enumerate(sorted({item for items in sets for item in items}))}
+    ends: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+    for number, items in enumerate(sets):
+        *first, last = (position[item] for item in items)
+        ends.setdefault(tuple(first), []).append((last, number))
+    shared = basket_df.sparkSession.sparkContext.broadcast((position, sorted(ends.items(), key=lambda e: len(e[0]))))
+    names = [f"r{k}" for k in range(replicates)]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, groups = shared.value
+        total = np.zeros((len(sets), replicates))
+        for batch in batches:
+            weight = np.array(batch["weights"].tolist(), dtype="float64").reshape(-1, replicates)
+            has = np.zeros((len(batch), len(known)), dtype=bool)
+            for row, items in enumerate(batch["items"]):
+                has[row, [known[item] for item in items if item in known]] = True
+            holders = {(): np.arange(len(batch))}
+            for first, last in groups:
+                if first not in holders:
+                    before = holders[first[:-1]] if first[:-1] in holders else np.flatnonzero(has[:, first[:-1]].all(axis=1))
+                    holders[first] = before[has[before, first[-1]]]
+                rows = holders[first]
+                columns, numbers = zip(*last, strict=True)
+                total[list(numbers)] += has[np.ix_(rows, columns)].T.astype("float64") @ weight[rows]
+        used = np.flatnonzero(total.any(axis=1))
+        yield pd.DataFrame(total[used], columns=names).assign(number=used)
+
+    parts = basket_df.select("items", resample_weights(replicates, seed).alias("weights")).mapInPandas(
+        count, ", ".join(f"{name} double" for name in names) + ", number long")
+    sums = parts.groupBy("number").agg(*[F.sum(name).alias(name) for name in names])
+    numbered = basket_df.sparkSession.createDataFrame([(k, list(items)) for k, items in enumerate(sets)], "number long, items array<string>")
+    return numbered.join(sums, "number").select("items", F.array(*[F.col(name).cast("long") for name in names]).alias("counts"))
+
+
 def bootstrap_rules(basket_df: DataFrame, replicates: int = 20, seed: int = 42, max_len: int = 3,
                     min_support: float = DEFAULT_SUPPORT, min_confidence: float = DEFAULT_CONFIDENCE,
                     min_lift: float = DEFAULT_LIFT) -> DataFrame:
-    """Rules of every resample, mined together: (replicate, antecedents, consequents, ...).
+    """Rules of every resample: (rep, antecedents, consequents, support, confidence, lift).
 
-    Each basket enters a resample a Poisson(1) number of times, drawn from a
-    hash of seed, resample and invoice (independent of partitioning). All
-    resamples are mined in one FP-Growth run by tagging codes with the
-    resample number, so itemsets never mix resamples; each resample is then
-    held to its own support threshold.
+    Each basket enters a resample a Poisson(1) number of times. The baskets are mined once, at a support so much lower that a set which
+    is left out would reach ``min_support`` in a resample with a chance below one in a billion; one more pass then counts
+    the sets found in all resamples.
     """
     spark = basket_df.sparkSession
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("rep"), F.col("invoice"))) % F.lit(1 << 52)) / F.lit(float(1 << 52))
-    drawn = basket_df.select("invoice", "items", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep")) \
-        .withColumn("k", poisson_one(u))
-    drawn = drawn.filter(F.col("k") > 0)
-    copies = drawn.select("rep", "items", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("copy"))
-    tagged = cut_lineage(copies.select("rep", F.transform("items", lambda x: F.concat(F.col("rep").cast("string"), F.lit("|"), x))
-                                       .alias("items")))
-    sizes = {r["rep"]: r["n"] for r in tagged.groupBy("rep").agg(F.count(F.lit(1)).alias("n")).collect()}
+    weights = basket_df.select(F.posexplode(resample_weights(replicates, seed)).alias("rep", "k"))
+    sizes = {r["rep"]: int(r["n"]) for r in weights.groupBy("rep").agg(F.sum("k").alias("n")).collect() if r["n"]}
     if not sizes:
         return spark.createDataFrame([], "rep int, antecedents array<string>, consequents array<string>, "
                                          "support double, confidence double, lift double")
-    total = sum(sizes.values())
-    lowest = min(min_count(min_support, n) for n in sizes.values())
-    fp = FPGrowth(itemsCol="items", minSupport=max(0.0, (lowest - 0.5) / total), minConfidence=1.0)
-    sets = fp.fit(tagged.select("items")).freqItemsets.filter(F.size("items") <= max_len)
-    need = spark.createDataFrame([(int(r), int(n), min_count(min_support, n)) for r, n in sizes.items()],
-                                 "rep int, n bigint, need bigint")
-    untagged = sets.select(
-        F.split(F.element_at("items", 1), "\\|").getItem(0).cast("int").alias("rep"),
-        F.array_sort(F.transform("items", lambda x: F.substring_index(x, "|", -1))).alias("items"),
-        F.col("freq").alias("count"))
-    kept = untagged.join(F.broadcast(need), "rep").filter(F.col("count") >= F.col("need"))
-    kept = cut_lineage(kept)
-    multi = kept.filter(F.size("items") >= 2)
-    masks = multi.withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)))
+    n = basket_df.count()
+    lowest = count_to_consider(min(min_count(min_support, size) for size in sizes.values()))
+    candidates = frequent_itemsets(basket_df, lowest / n, max_len, n)
+    counted = cut_lineage(weighted_counts(basket_df, candidates, replicates, seed))
+    need = F.create_map(*[F.lit(v) for rep, size in sizes.items() for v in (rep, min_count(min_support, size))])
+    total = F.create_map(*[F.lit(v) for rep, size in sizes.items() for v in (rep, size)])
+    # The resamples in which a whole set is frequent; its parts are frequent there too.
+    frequent = F.filter(F.sequence(F.lit(0), F.lit(replicates - 1)), lambda rep: F.col("counts")[rep] >= need[rep])
+    whole = counted.where(F.size("items") >= 2).withColumn("reps", frequent).where(F.size("reps") > 0)
+    masks = whole.withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)))
     split = masks.select(
-        "rep", "n", F.col("count").alias("c_ab"),
-        F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 1)").alias("antecedents"),
+        "reps", F.col("counts").alias("ab"), F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 1)").alias("antecedents"),
         F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 0)").alias("consequents"))
-    sides = kept.select("rep", F.col("items").alias("k"), F.col("count").alias("c"))
-    j = (split.join(sides.withColumnRenamed("c", "c_a"), (split["rep"] == sides["rep"]) & (F.col("antecedents") == F.col("k")))
-         .drop(sides["rep"]).drop("k"))
-    j = (j.join(sides.withColumnRenamed("c", "c_b").withColumnRenamed("rep", "rep_b"),
-                (F.col("rep") == F.col("rep_b")) & (F.col("consequents") == F.col("k"))).drop("rep_b", "k"))
-    c_ab, c_a, c_b, nn = (F.col(c).cast("decimal(38,0)") for c in ("c_ab", "c_a", "c_b", "n"))
-    ok = (c_ab >= _dec(min_confidence) * c_a) & (c_ab * nn >= _dec(min_lift) * c_a * c_b)
-    return j.filter(ok).select(
+    sides = split.join(counted.select(F.col("items").alias("antecedents"), F.col("counts").alias("a")), "antecedents") \
+        .join(counted.select(F.col("items").alias("consequents"), F.col("counts").alias("b")), "consequents")
+    rep = F.col("rep")
+    each = sides.withColumn("rep", F.explode("reps")).select(
+        "rep", "antecedents", "consequents", F.col("ab")[rep].alias("c_ab"), F.col("a")[rep].alias("c_a"), F.col("b")[rep].alias("c_b"), total[rep].alias("n"))
+    return each.filter(meets(min_confidence, min_lift, F.col("n"))).select(
         "rep", "antecedents", "consequents", (F.col("c_ab") / F.col("n")).alias("support"),
         (F.col("c_ab") / F.col("c_a")).alias("confidence"),
         (F.col("c_ab") * F.col("n") / (F.col("c_a") * F.col("c_b"))).alias("lift"))
