@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import csv
 import os
+import shutil
 import tempfile
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.plans import sales
+from tillsight.plans import export, sales
 from tillsight.plans.store import location
 from tillsight.sources.invoices import clean_transactions, read_invoice_csv
 
@@ -77,11 +78,14 @@ def test_ingest_publishes_and_replaces(spark, sf001):
     assert report.kept_rows == first
 
 
-def test_export_copies_derived_tables(spark, sf001):
-    out = {r.table_name: r.rows for r in sales.export_tables(spark, sf001).collect()}
-    assert "transactions" not in out
-    assert out["rfm"] == spark.read.parquet(location(spark, sf001, "rfm")).count()
-    assert {"rfm_scored", "clv", "cohort_retention", "churn_labels"} <= set(out)
+def test_export_builds_what_is_missing(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"), folder)
+    builders = {("invoice_lines",): [sales.ingest_transactions, sales.churn_snapshot_report, sales.cohort_retention],
+                ("invoice_lines", "return_links"): [sales.net_sales]}
+    out = {r.table_name: r.rows for r in export.export_tables(spark, folder, builders).collect()}
+    assert set(out) == {"rfm", "transactions_summary", "ingest_report", "churn_labels", "cohort_retention"}
+    assert out["rfm"] == out["churn_labels"] == spark.read.parquet(location(spark, folder, "rfm")).count()
 
 
 def test_cleaning_never_changes_other_columns(spark, odd_dir):

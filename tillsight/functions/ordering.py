@@ -12,9 +12,11 @@ spread over several partitions and every row gets one well-defined position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -181,17 +183,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                          .alias("quantile"))
 
 
-def with_previous(df: DataFrame, order: Sequence, partition_key: str, carry: Sequence[str]) -> DataFrame:
+def with_previous(df: DataFrame, order: Sequence[str], partition_key: str, carry: Sequence[str]) -> DataFrame:
     """Attach the previous row's ``carry`` columns within ``partition_key``.
 
-    A distributed LAG: rows get a global position in (partition_key, order...)
-    and are joined to the row one position earlier. The join key is the unique
-    position, so a key holding a third of all rows still spreads evenly.
-    Columns are added as ``prev_<name>``; null on a key's first row.
+    A distributed LAG: rows are sorted by range, so a key holding a third of
+    all rows still spreads over many tasks, and each range takes over the last
+    row before it. Columns are added as ``prev_<name>``; null on a key's first row.
     """
-    ordered = with_row_number(df, [F.col(partition_key).asc(), *[_as_col(c) for c in order]], "__pos")
-    prev = ordered.select((F.col("__pos") + 1).alias("__pos"), F.col(partition_key).alias("__prev_key"),
-                          *[F.col(c).alias(f"prev_{c}") for c in carry])
-    joined = ordered.join(prev, "__pos", "left")
-    same = F.col("__prev_key") == F.col(partition_key)
-    return joined.select(*df.columns, *[F.when(same, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry])
+    columns = [partition_key, *order]
+    names = [partition_key, *carry]
+    kept = df.columns
+    ranges = df.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("__pid", F.spark_partition_id())
+    ranges = cut_lineage(ranges)
+    # One row per range: its last.
+    ends = ranges.groupBy("__pid").agg(F.max_by(F.struct(*names), F.struct(*columns)).alias("end")).select("__pid", "end.*").orderBy("__pid").toArrow()
+    starts = ends.column("__pid").to_pylist()
+
+    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if before is None:
+                at = starts.index(batch.column("__pid")[0].as_py())
+                before = [ends.column(c).combine_chunks().slice(at - 1, 1) if at else pa.nulls(1, batch.column(c).type) for c in names]
+            previous = [pa.concat_arrays([old.cast(batch.column(c).type), batch.column(c).slice(0, batch.num_rows - 1)])
+                        for old, c in zip(before, names, strict=True)]
+            same = pc.fill_null(pc.equal(previous[0], batch.column(partition_key)), False)
+            before = [batch.column(c).slice(batch.num_rows - 1) for c in names]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in kept] + [pc.if_else(same, old, pa.scalar(None, old.type)) for old in previous[1:]],
+                [*kept, *(f"prev_{c}" for c in carry)])
+
+    fields = df.schema.fields + [T.StructField(f"prev_{c}", df.schema[c].dataType) for c in carry]
+    return ranges.mapInArrow(shift, T.StructType([T.StructField(f.name, f.dataType) for f in fields]))

@@ -68,6 +68,13 @@ def location(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((v for v in versions if path_exists(spark, f"{v}/_SUCCESS")), None)
 
 
+def published_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of all tables and models with a complete version for this input."""
+    fs, root = _fs(spark, table_path(spark, "", dataset_namespace(spark, data_dir)).rstrip("/"))
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()) if fs.exists(root) else []
+    return [name for name in names if location(spark, data_dir, name)]
+
+
 def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the latest version of table ``name`` and read it back."""
     path = _new_version(spark, data_dir, name)
