@@ -40,6 +40,15 @@ def test_long_texts_are_cut_where_tokens_end(path):
     assert joined.tolist() == encoder.encode(text).tolist()
 
 
+def test_very_long_white_space(frame, path):
+    texts = ["a " + " " * 2_000_000 + "b", "\n" * 2_000_000, "word " * 200_000 + "\t" * 1_100_000 + "  end"]
+    library = Tokenizer.from_file(path)
+    want = {k: len(library.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in count_tokens(frame(list(enumerate(texts))), path).collect()} == want
+    packed = pack_documents(frame(list(enumerate(texts))), path).groupBy("doc_id").sum("length").collect()
+    assert {r[0]: r[1] - 1 for r in packed} == want
+
+
 def test_packing_round_trip(frame, prose, path):
     texts = [*ODD, *(prose(k, 10 + 13 * k) for k in range(60))]
     library = Tokenizer.from_file(path)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.texts import broadcast_if_small, whole_text
+from tillsight.session import cut_lineage
 
 # However the changed words lie, if a fifth of them at most are changed, a stretch of 12 to 20 words keeps a seed of
 # MASKS and one of 10 or 11 words keeps one of SHORT_MASKS.
@@ -38,10 +39,14 @@ def seed(mask: str) -> Column:
 
 
 def seeded(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """A row per text, place of a word and mask: ``key``, ``place`` and ``seed``, null where the mask reaches beyond the text."""
-    hashed = texts.select(key, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    """A row per text, place of a word and mask: ``key``, ``place`` and ``seed``, null where the mask reaches beyond the text.
+
+    The hashes are written once and read for one mask at a time: the code that Spark generates for all masks together is
+    too long for the JVM to compile, and then runs eight times as long.
+    """
+    hashed = cut_lineage(texts.select(key, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes")))
     places = hashed.select(key, "hashes", F.posexplode("hashes").alias("place", "hash"))
-    return places.select(key, "place", F.explode(F.array(*map(seed, masks))).alias("seed"))
+    return reduce(DataFrame.unionByName, [places.select(key, "place", seed(mask).alias("seed")) for mask in masks])
 
 
 def best_window(equal: Column, span: int) -> Column:

@@ -44,11 +44,15 @@ class ByteEncoder:
     PLAIN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
     RUNS = PLAIN.replace(r"|\s+", r"|\s+(?!\S)|\s+")
     OTHER_SPACE = re.compile(r"[^\S \n]")
+    # The pattern for runs keeps a state for each character of a run, and fails at a million.
+    LONG_RUN = re.compile(r"(?<!\s)\s{500000}")
     SAFE_CUT = re.compile(r"\S(?= \S)")
 
     def __init__(self, path: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
+        self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             known = json.load(file)
         special = {t["content"]: t["id"] for t in known["added_tokens"]}
@@ -61,6 +65,8 @@ class ByteEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, special strings included, as unsigned 32-bit integers."""
+        if len(text) >= 500_000 and self.LONG_RUN.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         runs = any(x in text for x in ("  ", "\n\n", "\n ", " \n")) or self.OTHER_SPACE.search(text)
         return (self.runs if runs else self.plain).encode_to_numpy(text, allowed_special="all")
 
