@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import decontamination, exact_dedup, jaccard_join, jobs, packing, tokens, toxicity
 from tillsight.llm.texts import without
-from tillsight.session import ensure_checkpoint_dir
+from tillsight.session import cut_lineage, ensure_checkpoint_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    return without(docs, decontamination.contaminated(docs, jobs.table(spark, sf_dir, "benchmark")).select("doc_id"))
+    # Found once, though the documents to drop are first counted and then joined.
+    found = cut_lineage(decontamination.contaminated(docs, jobs.table(spark, sf_dir, "benchmark")).select("doc_id"))
+    return without(docs, found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
