@@ -34,7 +34,7 @@ KMEANS_RESTARTS = 50
 # ---------------------------------------------------------------- segments
 
 def _segment_job(spark, data_dir):
-    segments, profiles, metrics = seg_ops.segment_customers(C.rfm_table(spark, data_dir), n_init=KMEANS_RESTARTS)
+    segments, profiles, metrics, _ = seg_ops.segment_customers(C.rfm_table(spark, data_dir), n_init=KMEANS_RESTARTS)
     publish(spark, data_dir, "segmentation_metrics", metrics)
     publish(spark, data_dir, "segment_profiles", profiles)
     return publish(spark, data_dir, "segments", segments)
@@ -89,12 +89,19 @@ def label_segments(spark, data_dir):
 def cutoff_segments(spark, data_dir) -> DataFrame:
     def build():
         cut = C.rfm_cutoff_table(spark, data_dir)
-        segs, _, _ = seg_ops.segment_customers(cut.drop("feature_cutoff_date"), n_init=KMEANS_RESTARTS)
+        segs, _, _, model = seg_ops.segment_customers(cut.drop("feature_cutoff_date"), n_init=KMEANS_RESTARTS)
+        publish(spark, data_dir, "cutoff_segment_centers", model)
         return segs.join(cut.select("customer_id", "feature_cutoff_date"), "customer_id") \
             .withColumn("label_window_days", F.lit(C.CHURN_HORIZON).cast("int"))
     return published(spark, data_dir, "segments_at_cutoff", build)
 
 
+def cutoff_segment_model(spark, data_dir) -> DataFrame:
+    """Centers, names and scale of the segments at the cutoff, to place customers without a new fit."""
+    cutoff_segments(spark, data_dir)
+    return read_published(spark, data_dir, "cutoff_segment_centers")
+
+
 def segments_at_cutoff(spark, data_dir):
     return cutoff_segments(spark, data_dir)
 

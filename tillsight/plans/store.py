@@ -35,6 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it doesn't exist."""
+    fs, root = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()) if fs.exists(root) else []
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Hash of each input table's name, modification time, number of files and size, as they are now."""
     fs, hpath = _fs(spark, data_dir)
@@ -70,8 +76,7 @@ def location(spark: SparkSession, data_dir: str, name: str) -> str | None:
 
 def published_names(spark: SparkSession, data_dir: str) -> list[str]:
     """Names of all tables and models with a complete version for this input."""
-    fs, root = _fs(spark, table_path(spark, "", dataset_namespace(spark, data_dir)).rstrip("/"))
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()) if fs.exists(root) else []
+    names = folders(spark, table_path(spark, "", dataset_namespace(spark, data_dir)).rstrip("/"))
     return [name for name in names if location(spark, data_dir, name)]
 
 
