@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_frames_match, duck
-from tillsight.plans import baskets, customers, oracles, sales
+from tillsight.plans import baskets, briefs, customers, oracles, sales
 
 REPORTS = {
     "validate_upload": sales.validate_upload_report, "eda_summary": sales.eda_summary,
@@ -33,6 +33,7 @@ REPORTS = {
     "null_profile": sales.null_profile, "risk_bands": customers.risk_bands,
     "rfm_features": customers.rfm_features, "segment_profiles": customers.segment_profiles,
     "independence_check": customers.independence_check, "review_list": customers.review_list, "campaign_plan": customers.campaign_plan, "roc_curve": customers.roc_curve, "roc_auc": customers.roc_auc,
+    "describe_metric": sales.describe_metric, "segment_evidence": briefs.segment_evidence,
     "gain_curve": customers.gain_curve, "segment_migration": sales.segment_migration,
     "segment_region_value": customers.segment_region_value, "segment_risk_summary": customers.segment_risk_summary,
     "delivery_audit": sales.delivery_audit, "net_sales": sales.net_sales, "kept_purchases": sales.kept_purchases,

@@ -303,7 +303,7 @@ def clv_comparison(result: DataFrame, by: str | None = None) -> DataFrame:
 
 
 def clv_holdout(cl: DataFrame, months: int = 6, penalizer: float = 0.001) -> DataFrame:
-    """Fit BG/NBD before the last ``months`` and compare with actual holdout active weeks."""
+    """Fit BG/NBD before the last ``months``, from midnight on, and compare with actual holdout active weeks."""
     split = cl.agg(F.add_months(F.max("invoice_date"), -months).cast("timestamp_ntz").alias("split"),
                    F.max("invoice_date").alias("max_t"))
     bounds = split.first()

@@ -14,6 +14,7 @@ from tillsight.operators import (
     deliveries,
     descriptive,
     evaluation,
+    evidence,
     features,
     marketplace,
     quality,
@@ -145,6 +146,8 @@ def reference_sql() -> dict[str, str]:
         "roc_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_CURVE_SQL),
         "roc_auc": compose("scored", CHURN_STANDIN_SQL, evaluation.ROC_AUC_SQL),
         "pr_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.PR_CURVE_SQL),
+        "describe_metric": descriptive.DESCRIBE_METRIC_SQL,
+        "segment_evidence": _with_customers_and_scores(evidence.SEGMENT_EVIDENCE_SQL),
         "gain_curve": compose("scored", CHURN_STANDIN_SQL, evaluation.GAIN_CURVE_SQL),
         "segment_migration": rfm.SEGMENT_MIGRATION_SQL,
         "segment_region_value": _with_customers_and_scores(targeting.REGION_VALUE_SQL),
