@@ -10,7 +10,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +50,8 @@ class ByteEncoder:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             known = json.load(file)
         special = {t["content"]: t["id"] for t in known["added_tokens"]}
@@ -63,6 +62,12 @@ class ByteEncoder:
             tiktoken.Encoding(path, pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in (self.PLAIN, self.RUNS)
         )
 
+    @cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, special strings included, as unsigned 32-bit integers."""
         if len(text) >= 500_000 and self.LONG_RUN.search(text):
