@@ -6,6 +6,10 @@ changes one segment at most, so the number of differing segments is a lower boun
 difference. Documents similar enough to link differ in at most a quarter of the smaller set, so among one
 more segments than that, one must agree (pigeonhole). Documents meet in agreeing segments, per band of
 set sizes; a second, fixed sketch discards most false pairs, and the rest are verified on the sets.
+
+Documents with equal sets are one from the start. Where too many documents share a segment for all of them to meet, each
+meets those next to it in an order that puts similar ones side by side. Those that are still apart then meet by their
+rarest shingles, of which two linked documents must share one.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +33,9 @@ SKETCH_BITS = 1024
 NEIGHBOURS = 8
 OFTEN = 4
 COMMON = 200_000
+# The low bits of a parity hold its document's place in the order of the group.
+ORDER_BITS = 16
+ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 def shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +61,26 @@ def segments(size: np.ndarray) -> np.ndarray:
     return 1 << np.where(power < 6, power + 3, power)
 
 
+def reduced(how: np.ufunc, value: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Reduce each row's values to one; 0 for rows without any."""
+    out = np.zeros(len(begin) - 1, np.uint64)
+    some = np.diff(begin) > 0
+    if some.any():
+        out[some] = how.reduceat(value, begin[:-1][some])
+    return out
+
+
+def in_order(parity: np.ndarray, row: np.ndarray, value: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Put the least hash of the row's shingles into the low bits of its parities.
+
+    Similar sets mostly have the same least hash. Parities take turns with several hash functions, so that similar
+    documents which one order separates are side by side in another.
+    """
+    least = np.stack([mix(reduced(np.minimum, value * odd, begin)) >> np.uint64(64 - ORDER_BITS) for odd in ORDERS])
+    group = parity >> np.uint64(ORDER_BITS)
+    return (group << np.uint64(ORDER_BITS)) | least[(group % np.uint64(len(ORDERS))).astype(np.int64), row]
+
+
 def parities(value: np.ndarray, begin: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Parities that suffice to meet every similar document, and where each row's begin.
 
@@ -84,7 +113,8 @@ def parities(value: np.ndarray, begin: np.ndarray, common: np.ndarray) -> tuple[
         return np.zeros(0, np.uint64), np.zeros(len(begin), np.int64)
     owner = np.concatenate(rows)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(begin)))
+    parity, owner = np.concatenate(found)[order], owner[order]
+    return in_order(parity, owner, value, begin), np.searchsorted(owner, np.arange(len(begin)))
 
 
 def sketches(value: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -109,7 +139,7 @@ def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_parity, first_doc = None, None
     for batch in batches:
         old = len(parity)
-        parity = np.concatenate([parity, batch.column(0).to_numpy()])
+        parity = np.concatenate([parity, batch.column(0).to_numpy() >> ORDER_BITS])
         doc = np.concatenate([doc, batch.column(1).to_numpy()])
         left, right = [], []
         for k in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
@@ -134,10 +164,11 @@ def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parity, doc = parity[-NEIGHBOURS - 1:], doc[-NEIGHBOURS - 1:]
 
 
-def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Sorted hashes of at most COMMON shingles that many documents have, from counts over all of them.
+def common_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of at most COMMON shingles that many documents have, from counts over all of them, and their ranks.
 
-    They only set the order of segments, so which ones they are changes the work but not the result.
+    The most frequent one has the highest rank. They only set the order of segments and shingles, so which ones they
+    are changes the work but not the result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,12 +180,13 @@ def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
 
     counts = docs.select(whole_text(text_col).alias("text")).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
-    return np.sort(found.column(0).to_numpy().view(np.uint64))
+    value = found.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(value)
+    return value[order], len(value) - order
 
 
-def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: its id, the size of its set, its parities and its fixed sketch."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text_col))
+def sketched(docs: DataFrame, id_col: str, text_col: str, common: Broadcast) -> DataFrame:
+    """Per row: its id, the size of its set, two hashes that name the set, its parities and its fixed sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,12 +195,13 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 value, begin = shingles(part.column(1))
                 flips = pa.array(sketches(value, begin))
                 each = pa.array(np.arange(len(begin), dtype=np.int32) * (SKETCH_BITS // 64))
+                names = [pa.array(reduced(np.add, mix(value * odd), begin).view(np.int64)) for odd in ORDERS[:2]]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(np.diff(begin)), lists(*parities(value, begin, common.value)),
-                    pa.ListArray.from_arrays(each, flips)], ["doc", "size", "parities", "sketch"])
+                    part.column(0), pa.array(np.diff(begin)), *names, lists(*parities(value, begin, common.value[0])),
+                    pa.ListArray.from_arrays(each, flips)], ["doc", "size", "name", "name2", "parities", "sketch"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), whole_text(text_col).alias("text"))
-    return texts.mapInArrow(sketch, "doc long, size long, parities array<long>, sketch array<long>")
+    return texts.mapInArrow(sketch, "doc long, size long, name long, name2 long, parities array<long>, sketch array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -217,18 +250,48 @@ def crossing(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.where("a_component != b_component").select("a", "b")
 
 
-def unmet(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of large groups that lie in different components, whether or not they have met.
+def divided(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents of the large groups that still have several components."""
+    labelled = large.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "parity", "doc", F.coalesce("component", "doc").alias("component"))
+    several = labelled.groupBy("parity").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return labelled.join(broadcast_if_small(several.select("parity")), "parity", "left_semi").select("doc").distinct()
+
+
+def rarest(sets: DataFrame, common: Broadcast, percent: int) -> DataFrame:
+    """The rarest shingles of each set: so many that any two linked sets share one of them."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, rank = np.append(common.value[0], np.uint64(0)), np.append(common.value[1], 0)
+        for batch in batches:
+            members = batch.column(1)
+            value, size = members.flatten().to_numpy().view(np.uint64), pc.list_value_length(members).to_numpy()
+            row = np.repeat(np.arange(len(size)), size)
+            at = np.searchsorted(hashes[:-1], value)
+            order = np.lexsort((value, np.where(hashes[at] == value, rank[at], 0), row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            order = order[place <= (size - -(-size * percent // 100))[row]]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(value[order].view(np.int64)), batch.column(0).take(pa.array(row[order])), pa.array(size[row[order]], pa.int64())],
+                ["shingle", "doc", "size"])
+
+    return sets.select("doc", "members").mapInArrow(choose, "shingle long, doc long, size long")
 
-    One side lies outside the largest component of its group, so that groups of copies give no pairs.
+
+def unmet(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of similar size that share a ``shingle`` but lie in different components.
+
+    One side lies outside the largest component of those with the shingle, so that groups of copies give no pairs.
     """
-    labelled = members.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "parity", "doc", F.coalesce("component", "doc").alias("component"))
-    counts = labelled.groupBy("parity", "component").count()
-    main = counts.groupBy("parity").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-    mixed = labelled.join(main.where("n > 1"), "parity")
-    outside = mixed.where("component != main").select("parity", F.col("doc").alias("x"), F.col("component").alias("x_component"))
-    met = outside.join(mixed, "parity").where("component != x_component")
+    labelled = cut_lineage(members.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "shingle", "doc", "size", F.coalesce("component", "doc").alias("component")))
+    counts = labelled.groupBy("shingle", "component").count()
+    main = counts.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+    mixed = labelled.join(main.where("n > 1"), "shingle")
+    outside = mixed.where("component != main").select(
+        "shingle", F.col("doc").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component"))
+    near = similar(F.least("size", "x_size"), F.col("size"), F.col("x_size"), percent)
+    met = outside.join(mixed, "shingle").where(near & (F.col("component") != F.col("x_component")))
     return met.select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
 
 
@@ -243,14 +306,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     """
     if percent < 80:
         raise ValueError("the sketches find similarities of 80 percent or more")
-    rows = cut_lineage(sketched(docs, id_col, text_col))
-    own = rows.where("doc is not null and size > 0").dropDuplicates(["doc"])
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text_col))
+    rows = cut_lineage(sketched(docs, id_col, text_col, common))
+    # Of documents with equal sets, the one with the smallest id stands for all.
+    same = ["size", "name", "name2"]
+    alike = cut_lineage(rows.where("doc is not null and size > 0").groupBy(*same).agg(F.min("doc").alias("doc")))
+    own = rows.join(broadcast_if_small(alike.select("doc")), "doc", "left_semi")
     members = own.select(F.explode("parities").alias("parity"), "doc")
-    ordered = members.repartition("parity").sortWithinPartitions("parity", F.xxhash64("parity", "doc"), "doc")
+    group = F.shiftright("parity", ORDER_BITS)
+    ordered = members.repartition(group).sortWithinPartitions("parity", "doc")
     met = cut_lineage(ordered.mapInArrow(meeting, "a long, b long, parity long").distinct())
-    sketch = own.select("doc", "size", "sketch")
+    sketch = own.select("doc", "size", "sketch").dropDuplicates(["doc"])
     pairs = cut_lineage(possible(met.where("a is not null").select("a", "b"), sketch, percent))
-    large = cut_lineage(members.join(broadcast_if_small(met.where("parity is not null").select("parity")), "parity"))
+    large = cut_lineage(members.select(group.alias("parity"), "doc").join(broadcast_if_small(met.where("parity is not null").select("parity")), "parity"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).union(large.select("doc")).distinct()
     sets = cut_lineage(shingle_sets(docs, wanted, id_col, text_col))
 
@@ -267,8 +335,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
         if chosen is across:
             break
         tried = chosen if tried is None else tried.union(chosen)
-    rest = possible(unmet(large, components), sketch, percent)
+    apart = sets.join(broadcast_if_small(divided(large, components)), "doc", "left_semi")
+    rest = possible(unmet(rarest(apart, common, percent), components, percent), sketch, percent)
     links = links.union(linked(rest, sets, percent))
-    final = connected_components(links).withColumnRenamed("node", "doc")
-    return rows.select("doc", "size").join(final, "doc", "left").select(
-        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
+    final = alike.join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left").select(
+        *same, F.coalesce("component", "doc").alias("component"))
+    return rows.select("doc", *same).join(broadcast_if_small(final), same, "left").select(
+        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"),
+        F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")).alias("component_id"))
