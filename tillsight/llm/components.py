@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tillsight.session import cut_lineage
 
 
+def fingerprint(links: DataFrame) -> tuple:
+    """A digest of a set of links that doesn't depend on their order."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to")), F.bit_xor(F.xxhash64("to", "node"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id that each node can reach: columns ``a`` and ``b`` to ``node`` and ``component``.
 
@@ -16,6 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = cut_lineage(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
                         .where("node != to").distinct())
+    before = fingerprint(links)
     while True:
         both = links.union(links.select(F.col("to"), F.col("node"))).toDF("node", "to")
         least = both.groupBy("node").agg(F.min("to").alias("low")).select("node", F.least("low", "node").alias("low"))
@@ -27,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(root, "node").select(F.when(F.col("to") == F.col("low"), F.col("node")).otherwise(F.col("to")).alias("node"),
                                                 F.col("low").alias("to"))
         after = cut_lineage(small.where("node != to").distinct())
-        if not after.exceptAll(links).limit(1).count() and not links.exceptAll(after).limit(1).count():
+        now = fingerprint(after)
+        if now == before:
             break
-        links = after
+        links, before = after, now
     return after.select("node", F.col("to").alias("component")).union(
         after.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())

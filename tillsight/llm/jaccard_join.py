@@ -323,22 +323,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     sets = cut_lineage(shingle_sets(docs, wanted, id_col, text_col))
 
     # Each document tries one partner at a time, in another component, until fewer pairs across components are left than documents.
-    links, tried, n_sets = None, None, sets.count()
+    tried, n_sets = None, sets.count()
     components = sets.select(F.col("doc").alias("node"), F.col("doc").alias("component")).limit(0)
     while True:
         across = cut_lineage(crossing(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), components))
         one = across.groupBy("b").agg(F.min_by("a", F.xxhash64("a", "b")).alias("a")).select("a", "b")
         chosen = cut_lineage(one) if across.count() > n_sets else across
-        new = linked(chosen, sets, percent)
-        links = cut_lineage(new if links is None else links.union(new))
-        components = cut_lineage(connected_components(links))
+        components = cut_lineage(connected_components(components.union(linked(chosen, sets, percent)).toDF("a", "b")))
         if chosen is across:
             break
         tried = chosen if tried is None else tried.union(chosen)
     apart = sets.join(broadcast_if_small(divided(large, components)), "doc", "left_semi")
     rest = possible(unmet(rarest(apart, common, percent), components, percent), sketch, percent)
-    links = links.union(linked(rest, sets, percent))
-    final = alike.join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left").select(
+    whole = connected_components(components.union(linked(rest, sets, percent)).toDF("a", "b"))
+    final = alike.join(whole.withColumnRenamed("node", "doc"), "doc", "left").select(
         *same, F.coalesce("component", "doc").alias("component"))
     return rows.select("doc", *same).join(broadcast_if_small(final), same, "left").select(
         F.col("doc").alias(id_col), F.col("size").alias("n_shingles"),
