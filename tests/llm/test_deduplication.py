@@ -11,7 +11,7 @@ import numpy as np
 from tillsight.llm.exact_dedup import deduplicated, exact_groups
 from tillsight.llm.fm_index import repeated_runs
 from tillsight.llm.jaccard_join import near_duplicates
-from tillsight.llm.substring_dedup import remove_repeats
+from tillsight.llm.substring_dedup import passes, remove_repeats, sieve
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -68,6 +68,7 @@ def test_near_duplicates(frame, prose):
     shared = prose(2, 60)
     rows += [(200 + k, f"{shared} {prose(300 + k, 20 + k)}") for k in range(30)]
     rows += [(300 + k, prose(3, 80 + 4 * k)) for k in range(12)]
+    rows += [(400 + k, prose(4, 90)) for k in range(25)] + [(500, prose(4, 90) + " more"), (99, prose(4, 90).upper())]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(rows)).collect()}
     assert got == near_groups(rows)
 
@@ -79,6 +80,15 @@ def test_repeated_runs():
     assert covered == {(0, 1), (0, 2), (0, 3), (1, 7), (1, 8), (1, 9), (2, 12), (2, 13), (2, 14), (2, 15)}
 
 
+def test_sieve_lets_all_its_anchors_through(spark):
+    rng = np.random.default_rng(1)
+    own, others = (rng.integers(-2**63, 2**63, 3000, np.int64) for _ in range(2))
+    words = sieve(spark.createDataFrame([(int(x),) for x in own], "anchor long"))
+    assert passes(own.view(np.uint64), words).all()
+    assert passes(others.view(np.uint64), words).mean() < 0.05
+    assert not passes(own.view(np.uint64), sieve(spark.createDataFrame([], "anchor long"))).any()
+
+
 def test_repeated_passages_are_removed(frame, prose):
     passage, line = prose(1, 50), prose(2, 34)
     rows = [(k, f"{prose(10 + k, 30)} {passage}\n{prose(50 + k, 20)}\t{line}") for k in range(8)]

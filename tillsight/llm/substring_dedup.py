@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ ANCHOR_WORDS = 8
 SHARD_WORDS = 1_000_000
 WORD_BYTES = 6
 MOST_BROADCAST = 10_000_000
+# A sieve has up to this many 64-bit words (32 MB).
+MOST_SIEVE = 1 << 22
 
 
 def anchored(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,40 +51,56 @@ def anchored(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return least[opens], opens, closes - opens + 1
 
 
-def anchors(texts: DataFrame, size: int) -> DataFrame:
-    """Every segment of every text: ``doc``, ``sum``, ``anchor`` and ``first`` (a word's place in the text)."""
+def shared_anchors(texts: DataFrame, size: int) -> DataFrame:
+    """The anchors of more than one segment, in a column ``anchor``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column(2)):
-                part = batch.slice(start, stop - start)
-                words = split_words(part.column(2))
-                anchor, at, _ = anchored(words, size)
-                row = words.rows()[at]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(anchor.view(np.int64)),
-                    pa.array(at - words.first[row], pa.int32())], ["doc", "sum", "anchor", "first"])
+            for start, stop in slices(batch.column(0)):
+                anchor, n = np.unique(anchored(split_words(batch.column(0).slice(start, stop - start)), size)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
-    kind = texts.schema["doc"].dataType.simpleString()
-    return texts.select("doc", "sum", "text").mapInArrow(find, f"doc {kind}, sum long, anchor long, first int")
+    every = texts.select("text").mapInArrow(find, "anchor long, n long")
+    return every.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
 
 
-def segments(texts: DataFrame, size: int, with_words: bool) -> DataFrame:
-    """The segments that begin where each text's ``wanted`` says, with a hash of all their words as ``name``.
+def sieve(anchors: DataFrame) -> np.ndarray:
+    """A Bloom filter of anchors: each sets two bits of one word.
 
-    ``run`` has the first WORD_BYTES bytes of each word's hash, or is null unless ``with_words``.
+    It grows with the number of anchors up to MOST_SIEVE words. Beyond that it lets more of the others through, which
+    costs work but changes no result.
+    """
+    n = 1 << min(max(anchors.count() // 4, 1).bit_length(), MOST_SIEVE.bit_length() - 1)
+    bit = "shiftleft(1L, cast(shiftright(anchor, {}) & 63 as int))"
+    words = anchors.groupBy(F.col("anchor").bitwiseAND(F.lit(n - 1)).alias("word")).agg(
+        F.bit_or(F.expr(f"{bit.format(22)} | {bit.format(28)}")).alias("bits")).toArrow()
+    out = np.zeros(n, np.uint64)
+    out[words.column(0).to_numpy()] = words.column(1).to_numpy().view(np.uint64)
+    return out
+
+
+def passes(anchor: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which anchors the sieve lets through."""
+    found, one = words[(anchor & np.uint64(len(words) - 1)).astype(np.int64)], np.uint64(1)
+    return (found >> (anchor >> np.uint64(22) & np.uint64(63)) & found >> (anchor >> np.uint64(28) & np.uint64(63)) & one) == one
+
+
+def segments(texts: DataFrame, size: int, shared: Broadcast, with_words: bool) -> DataFrame:
+    """The segments whose anchors pass the sieve ``shared``, with a hash of all their words as ``name``.
+
+    ``first`` is the place of a segment's first word in its text. ``run`` has the first WORD_BYTES bytes of each word's
+    hash, or is null unless ``with_words``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch.column(2)):
                 part = batch.slice(start, stop - start)
-                words, wanted = split_words(part.column(2)), part.column(3)
+                words = split_words(part.column(2))
                 anchor, at, n = anchored(words, size)
+                keep = passes(anchor, shared.value)
+                anchor, at, end = anchor[keep], at[keep], (at + n + size - 1)[keep]
                 row = words.rows()[at]
-                asked = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy(zero_copy_only=False))
-                keep = np.isin((row << 32) + at - words.first[row], (asked << 32) + wanted.flatten().to_numpy())
-                anchor, at, row, end = anchor[keep], at[keep], row[keep], (at + n + size - 1)[keep]
                 runs = pa.nulls(len(at), pa.binary())
                 if with_words:
                     raw = words.hash.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
@@ -92,7 +111,7 @@ def segments(texts: DataFrame, size: int, with_words: bool) -> DataFrame:
                     ["doc", "sum", "anchor", "name", "first", "run"])
 
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.select("doc", "sum", "text", "wanted").mapInArrow(
+    return texts.select("doc", "sum", "text").mapInArrow(
         cut, f"doc {kind}, sum long, anchor long, name long, first int, run binary")
 
 
@@ -136,14 +155,11 @@ def with_list(texts: DataFrame, lists: DataFrame, name: str) -> DataFrame:
 
 def repeated_passages(texts: DataFrame, size: int, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Per text with any, its repeated stretches: from ``doc``, ``sum``, ``text`` to ``doc``, ``sum``, ``spans`` (places of words)."""
-    every = cut_lineage(anchors(texts, size))
-    shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = cut_lineage(every.join(broadcast_if_small(shared), "anchor", "left_semi").groupBy("doc", "sum").agg(
-        F.collect_set("first").alias("wanted")))
-    asked = with_list(texts, wanted, "wanted").where("wanted is not null")
-    found = cut_lineage(segments(asked, size, with_words=False).drop("run"))
+    # The texts stay where they are: only segments with a shared anchor leave them.
+    shared = texts.sparkSession.sparkContext.broadcast(sieve(cut_lineage(shared_anchors(texts, size))))
+    found = cut_lineage(segments(texts, size, shared, with_words=False).drop("run"))
     # Equal segments are one row from here on, so a passage with many copies is no larger than one with two.
-    different = segments(asked, size, with_words=True).groupBy("anchor", "name").agg(F.count("*").alias("uses"), F.first("run").alias("run"))
+    different = segments(texts, size, shared, with_words=True).groupBy("anchor", "name").agg(F.count("*").alias("uses"), F.first("run").alias("run"))
     shards = different.select("anchor", "name", "uses", "run").repartition(found.count() * size // shard_words + 1, "anchor")
     repeats = cut_lineage(shards.mapInArrow(shard_repeats(size), "anchor long, name long, left int, right int"))
     placed = found.select("doc", "sum", "anchor", "name", "first").join(broadcast_if_small(repeats), ["anchor", "name"])
