@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pandas as pd
 
@@ -11,6 +12,7 @@ from tillsight.operators.quality import null_profile
 from tillsight.operators.segmentation import name_clusters
 from tillsight.operators.text_audit import evidence_values
 from tillsight.plans import store
+from tillsight.session import TABLES_DIR_KEY, tables_root
 from tillsight.sources.invoices import clean_transactions, read_invoice_csv
 
 LINES = ("invoice string, stock_code string, description string, quantity long, invoice_date timestamp_ntz, price double, "
@@ -30,6 +32,14 @@ def test_overlapping_jobs_do_not_disturb_each_other(spark, tmp_path):
     assert before.count() == 1000 and store.read_published(spark, str(tmp_path), "numbers").count() == 5
 
 
+def test_tables_go_to_the_warehouse_on_a_cluster_too():
+    settings = {"spark.sql.warehouse.dir": "file:/mnt/shared/spark-warehouse/"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="spark://head:7077"))
+    assert tables_root(cluster) == "file:/mnt/shared/spark-warehouse"
+    settings[TABLES_DIR_KEY] = "hdfs:///tables"
+    assert tables_root(cluster) == "hdfs:///tables"
+
+
 def test_changed_input_gives_new_tables_in_the_same_session(spark, tmp_path):
     folder = tmp_path / "input.parquet"
 
