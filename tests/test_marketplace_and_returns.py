@@ -31,6 +31,16 @@ def test_redelivered_rows(spark):
     assert got == {"a": (4, 3, 10.0, 1, 0, 0.0), "b": (3, 2, 6.0, 0, 2, 4.0), "c": (1, 1, 2.0, 0, 0, 0.0), "d": (2, 2, 8.0, 1, 2, 8.0)}
 
 
+def test_deliveries_are_compared_without_shuffling_texts(spark):
+    # Swapped nulls still make different lines.
+    rows = [line("1", "A", 2, customer=None, text="7"), line("1", "A", 2, customer="7", file="b", night=1)]
+    report = deliveries.delivery_audit(spark.createDataFrame(rows, SCHEMA))
+    assert {r.redelivered_rows for r in report.collect()} == {0}
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    shuffled = [step for step in plan if "Aggregate [" in step or "Window [" in step]
+    assert len(shuffled) > 2 and not any("description" in step for step in shuffled)
+
+
 def test_returns_count_where_the_goods_were_sold(spark):
     rows = [line("1", "A", 5), line("1", "B", 1), line("2", "A", 1, day=40), line("C1", "A", -2, day=45), line("C1", "A", -9, day=45),
             line("C2", "B", -1, day=50), line("C3", "A", -1, day=50), line("C4", "A", -1, day=50, customer=None)]
