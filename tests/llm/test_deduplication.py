@@ -40,6 +40,20 @@ def test_exact_deduplication_keeps_one_row_and_all_columns(frame):
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 5]
 
 
+def test_exact_groups_read_the_texts_once_for_digests_and_once_for_blocks(frame, spark):
+    docs = frame([(k, f"text {k % 30}") for k in range(60)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    groups = exact_groups(docs.mapInArrow(counted, docs.schema))
+    assert groups.where("kept").count() == 30
+    assert read.value == 2 * 60
+
+
 def near_groups(rows):
     sets = {}
     for i, t in rows:
