@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tillsight.llm.exact_dedup import deduplicated, exact_groups
 from tillsight.llm.fm_index import repeated_runs
-from tillsight.llm.jaccard_join import near_duplicates
+from tillsight.llm.jaccard_join import near_duplicates, rarest, shingle_sets, unmet
 from tillsight.llm.substring_dedup import passes, remove_repeats, sieve
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,6 +88,19 @@ def test_near_duplicates(frame, prose):
     assert got == near_groups(rows)
 
 
+def test_rewritten_copies_are_not_compared_with_a_whole_group(frame, spark, prose):
+    base = prose(5, 104).split()
+    rows = [(k, " ".join([*base, f"end{k}"])) for k in range(40)]
+    rows += [(100 + k, " ".join([*base[:86], *(f"own{k}x{j}" for j in range(19))])) for k in range(40)]
+    docs = frame(rows)
+    sets = shingle_sets(docs, docs.select(F.col("doc_id").alias("doc")), "doc_id", "text")
+    shared = np.unique([x for r in sets.where("doc = 0").collect() for x in r.members]).astype(np.int64).view(np.uint64)
+    shared.sort()
+    common = spark.sparkContext.broadcast((shared, np.arange(1, len(shared) + 1)))
+    group = spark.createDataFrame([(k, 0) for k in range(40)], "node long, component long")
+    assert unmet(rarest(sets, common, 80), group, 80).count() == 0
+
+
 def test_repeated_runs():
     text = np.array([1, 2, 3, 4, 5, 0, 9, 2, 3, 4, 8, 0, 1, 1, 1, 1, 0])
     which, left, right = repeated_runs(text, np.array([0, 6, 12]), np.array([5, 11, 16]), 3)
