@@ -13,7 +13,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.operators import basket, clv, features, rfm
+from tillsight.operators import basket, clv, descriptive, features, rfm
 from tillsight.sources.invoices import clean_transactions, validate_upload
 
 SCHEMA = ("customer_id string, invoice string, stock_code string, description string, quantity bigint, "
@@ -100,3 +100,16 @@ def test_rfm_scores_ntile_sizes(spark):
     scored = {r.customer_id: (r.r_score, r.m_score) for r in rfm.rfm_scores(df).collect()}
     assert [scored[i][1] for i in range(1, 8)] == [1, 1, 2, 2, 3, 3, 4]
     assert [scored[i][0] for i in range(1, 8)] == [4, 4, 3, 3, 2, 2, 1]
+
+
+def test_distinct_values_are_counted_after_lines_are_spread(spark):
+    rows = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), ("b", None), ("c", None), (None, "x")]
+    per = descriptive.distinct_per(spark.createDataFrame(rows, "k string, v string"), "k", "v", "n")
+    assert {r.k: r.n for r in per.collect()} == {"a": 2, "b": 1, "c": 0, None: 1}
+    plan = per._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan and plan.rindex("HashAggregate") < plan.rindex("Exchange")
+
+
+def test_counts_per_invoice_hold_no_line_where_it_is_read(cl):
+    plan = descriptive.multi_item_invoice_rate(cl)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
