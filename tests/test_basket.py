@@ -73,6 +73,15 @@ def test_thresholds_are_not_rounded(spark):
     assert rules == {("c",), ("d",)}
 
 
+def test_itemsets_are_mined_once(spark):
+    baskets = spark.createDataFrame([(["A", "B"],), (["A", "B", "C"],), (["B", "C"],)], "items array<string>")
+    sets = basket.frequent_itemsets(baskets, 0.5)
+    assert {(*r.items_, r["count"]) for r in sets.withColumnRenamed("items", "items_").collect()} == {
+        ("A", 2), ("B", 3), ("C", 2), ("A", "B", 2), ("B", "C", 2)}
+    # Reading the itemsets again, as rules do for both sides, must not lead back to the baskets.
+    assert "FPGrowth" not in sets.rdd.toDebugString().decode()
+
+
 def test_classify_and_label(spark):
     rules = spark.createDataFrame([(["A1"], ["B1"]), (["A1"], ["C1"])],
                                   "antecedents array<string>, consequents array<string>")
